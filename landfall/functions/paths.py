@@ -71,7 +71,7 @@ def is_hidden(path: Column | str) -> Column:
 
 def micros_to_ntz(micros: Column) -> Column:
     """Microseconds since the epoch as a zone-free timestamp, independent of the session zone."""
-    return F.timestampadd("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def nanos_to_ntz(nanos: Column) -> Column:

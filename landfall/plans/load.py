@@ -3,12 +3,18 @@
 One manifest plan finds the work; then each destination table is loaded with one scan of
 all its pending files, one merge and one write, followed by its log rows.  The number of
 Spark jobs follows the number of destination tables, never the number of files.
+
+Restart safety: every target row carries the id of the file it came from (``LOAD_FILE_ID``)
+and log rows are written only after the table's write has committed.  A run stopped between
+the two finds the file still pending, skips its rows because its id is already in the
+target, and writes the missing log rows, so nothing is loaded twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,156 +22,89 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.config import INSERT, UPSERT, LoadConfig
-from landfall.functions.types import target_type
-from landfall.operators import manifest as M
 from landfall.operators import merge as G
-from landfall.operators import schemas as S
+from landfall.plans.landing import Landing
 from landfall.sources import catalog as C
 from landfall.sources import load_log as L
-from landfall.sources.discovery import discover_files
-from landfall.sources.footers import read_footers
-from landfall.sources.scan import long_values, stage
 
 LINEAGE_COLUMN = "LOAD_FILE_ID"
-
-
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise a small, reused plan and cut its lineage.
-
-    Uses a reliable checkpoint in the session's checkpoint folder when one is configured,
-    otherwise keeps the result cached.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
-@dataclass
-class Manifest:
-    facts: DataFrame        # every discovered file with its path facts
-    candidates: DataFrame   # path-valid files inside the window, not yet logged
-    footers: DataFrame      # footers of the candidates
-    selected: DataFrame     # kept columns of the candidates
-    pending: DataFrame      # candidates keeping at least one column, with load_order
-    invalid: DataFrame      # refused files (column check only for candidates)
-    in_window: DataFrame    # valid files inside the window, logged or not
-    allow: DataFrame
-
-
-def plan_manifest(spark: SparkSession, config: LoadConfig, log: DataFrame | None) -> Manifest:
-    allow = M.allow_list_frame(spark, config.allow_list)
-    files = discover_files(spark, config.root)
-    if config.landed_before is not None:
-        files = files.where(F.col("landed_at") <= F.lit(config.landed_before).cast("timestamp_ntz"))
-    facts = stable(M.path_facts(files, allow, config.schema_suffix))
-    path_ok = facts.where(F.col("path_reason").isNull())
-    window = path_ok.where(M.in_window(config.as_of, config.days_back))
-    candidates = M.not_logged(window, log if config.use_log else None)
-    footers = stable(read_footers(candidates, config.root))
-    selected = stable(S.select_columns(footers, candidates, allow))
-    kept_files = selected.select("file_path").distinct()
-    pending = candidates.join(kept_files, "file_path", "left_semi")
-    pending = stable(M.with_load_order(pending))
-    no_columns = candidates.join(kept_files, "file_path", "left_anti").select(
-        "file_path", F.lit("no_columns").alias("reason"))
-    invalid = facts.where(F.col("path_reason").isNotNull()).select(
-        "file_path", F.col("path_reason").alias("reason")).unionByName(no_columns)
-    return Manifest(facts, candidates, footers, selected, pending, invalid, window, allow)
-
-
-def target_schema(config: LoadConfig, dest_table: str, definition: list[tuple[str, str]]) -> T.StructType:
-    spec = config.spec(dest_table)
-    fields = []
-    for name, source_type in definition:
-        ddl = spec.column_types.get(name)
-        dtype = T._parse_datatype_string(ddl) if ddl else target_type(source_type, config.native_types)
-        fields.append(T.StructField(name, dtype, True))
-    # Columns the table is declared with but its defining file lacks still belong to it, so
-    # later files that carry them load their values instead of losing them.
-    present = {n for n, _ in definition}
-    for name, ddl in spec.column_types.items():
-        if name not in present:
-            fields.append(T.StructField(name, T._parse_datatype_string(ddl), True))
-    if config.lineage:
-        fields.append(T.StructField(LINEAGE_COLUMN, T.StringType(), True))
-    return T.StructType(fields)
+ORDER_COLUMNS = ("vintage", "file_path", "row_index")
 
 
 @dataclass
 class TableOutcome:
     dest_schema: str
     dest_table: str
-    files: int
-    quarantined: list[str]
+    created: bool
     seconds: float
 
 
+@dataclass
+class LoadResult:
+    log_rows: DataFrame      # this run's log rows
+    refused: DataFrame       # refused files with their reason
+    quarantined: DataFrame   # flagged (file, column) pairs left pending
+    outcomes: list[TableOutcome]
+    landing: Landing
+    log_name: str
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now()
 
 
-def load_destination(spark: SparkSession, config: LoadConfig, m: Manifest, dest_schema: str, dest_table: str,
-                     log_name: str) -> TableOutcome:
+def _with_lineage(schema: T.StructType, lineage: bool) -> T.StructType:
+    if not lineage:
+        return schema
+    return T.StructType(list(schema.fields) + [T.StructField(LINEAGE_COLUMN, T.StringType(), True)])
+
+
+def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_name: str,
+                     after_write: Callable[[str, str], None] | None = None) -> TableOutcome:
+    """Merge all loadable pending files of one destination into its table, then log them."""
+    spark, config = landing.spark, landing.config
     started = time.time()
     spec = config.spec(dest_table)
-    files = m.pending.where((F.col("DEST_SCHEMA") == dest_schema) & (F.col("DEST_TABLE") == dest_table))
-    selected = m.selected.join(files.select("file_path"), "file_path", "left_semi")
-    definition = [
-        (r["column_name"], r["source_type"])
-        for r in S.definition_columns(selected, files).orderBy("ordinal").collect()
-    ]
+    definition = landing.target_schema(dest_table, dest_schema)
     created = C.register_or_create(spark, config.target_location, config.namespace, dest_schema, dest_table,
-                                   target_schema(config, dest_table, definition))
+                                   _with_lineage(definition, config.lineage))
     name = C.qualified(config.namespace, dest_schema, dest_table)
-    table_fields = [f for f in spark.table(name).schema.fields if f.name != LINEAGE_COLUMN]
-    has_lineage = LINEAGE_COLUMN in spark.table(name).columns
-    key = list(spec.key) if spec.key else [table_fields[0].name]
-
-    staged = stage(spark, config.root, selected, files, T.StructType(table_fields), config.schema_suffix)
-
-    quarantined: list[str] = []
-    if not config.native_types:
-        text_cols = [f.name for f in table_fields if isinstance(f.dataType, T.StringType)]
-        text_sources = {r[0] for r in selected.where(F.col("source_type").isin("string", "large_string"))
-                        .select("column_name").distinct().collect()}
-        text_cols = [c for c in text_cols if c in text_sources]
-        # The list of flagged files is metadata (file names), bounded by the pending files.
-        quarantined = sorted(r[0] for r in long_values(staged, text_cols, config.max_text_length)
-                             .select("file_path").distinct().collect())
-        if quarantined:
-            staged = staged.where(~F.col("file_path").isin(quarantined))
-    loaded_files = files.where(~F.col("file_path").isin(quarantined)) if quarantined else files
-
+    table = spark.table(name)
+    has_lineage = LINEAGE_COLUMN in table.columns
+    fields = [f for f in table.schema.fields if f.name != LINEAGE_COLUMN]
+    key = list(spec.key) if spec.key else [fields[0].name]
+    data_cols = [f.name for f in fields]
+
+    staged = landing.staged(dest_table, T.StructType(fields), dest_schema)
+    files = landing.loadable.where((F.col("DEST_SCHEMA") == dest_schema) & (F.col("DEST_TABLE") == dest_table))
     if has_lineage and not created:
-        applied = (spark.table(name).select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
-                   .join(loaded_files.select("file_id"), "file_id", "left_semi"))
+        # Files whose rows reached the target in a run that stopped before logging them.
+        applied = table.select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
         staged = staged.join(applied, "file_id", "left_anti")
 
-    data_cols = [f.name for f in table_fields]
-    lineage_col = [F.col("file_id").alias(LINEAGE_COLUMN)] if has_lineage else []
+    lineage = [F.col("file_id").alias(LINEAGE_COLUMN)] if has_lineage else []
     if spec.mode == INSERT:
-        existing = None if created else spark.table(name).select(*key)
+        existing = None if created else table.select(*key)
         new_rows = G.insert_only(staged, key, existing)
-        C.append(new_rows.select(*[F.col(f"`{c}`") for c in data_cols], *lineage_col),
+        C.append(new_rows.select(*[F.col(f"`{c}`") for c in data_cols], *lineage),
                  config.namespace, dest_schema, dest_table)
     elif spec.mode == UPSERT:
-        order_cols = ["vintage", "file_path", "row_index"]
-        rows = staged.select(*order_cols, *[F.col(f"`{c}`") for c in data_cols], *lineage_col)
-        target = None if created else spark.table(name)
-        if target is None:
-            new_table = G.upsert(rows, key).drop(*order_cols)
+        rows = staged.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in data_cols], *lineage)
+        if created:
+            new_table = G.upsert(rows, key)
         else:
-            old = target.select(*[F.lit(None).cast(t).alias(c) for c, t in
-                                  (("vintage", "date"), ("file_path", "string"), ("row_index", "bigint"))],
-                                *target.columns)
-            new_table = G.upsert(rows, key, old).drop(*order_cols)
-        C.replace(new_table, config.target_location, config.namespace, dest_schema, dest_table)
+            old = table.select(F.lit(None).cast("date").alias("vintage"), F.lit(None).cast("string").alias("file_path"),
+                               F.lit(None).cast("bigint").alias("row_index"), *[F.col(f"`{c}`") for c in table.columns])
+            new_table = G.upsert(rows, key, old)
+        C.replace(new_table.drop(*ORDER_COLUMNS), config.target_location, config.namespace, dest_schema, dest_table)
     else:
         raise ValueError(f"unknown merge mode {spec.mode!r}")
+    if after_write is not None:
+        after_write(dest_schema, dest_table)
 
     seconds = time.time() - started
-    counts = m.footers.groupBy("file_path").agg(F.max("num_rows").alias("n_rows"))
-    log_rows = loaded_files.join(counts, "file_path").select(
+    counts = landing.row_counts.select("file_path", "n_rows")
+    log_rows = files.join(counts, "file_path").select(
         F.lit(_now()).cast("timestamp_ntz").alias("IMPORT_TIME"),
         F.col("vintage").alias("VINTAGE"),
         "DEST_SCHEMA", "DEST_TABLE",
@@ -174,51 +113,98 @@ def load_destination(spark: SparkSession, config: LoadConfig, m: Manifest, dest_
         "FILE_NAME", "PARENT_DIRECTORY",
         F.col("file_path").alias("FILE_PATH"),
     )
-    # The log is written only after the table's write has committed.
+    # Written only after the table's write has committed.
     L.append_log(log_rows, log_name)
-    return TableOutcome(dest_schema, dest_table, 0, quarantined, seconds)
+    return TableOutcome(dest_schema, dest_table, created, seconds)
 
 
-@dataclass
-class LoadResult:
-    log_rows: DataFrame              # this run's log rows
-    invalid: DataFrame               # refused files with their reason
-    outcomes: list[TableOutcome]
-    manifest: Manifest
-    log_name: str
+def destinations(landing: Landing) -> list[tuple[str, str]]:
+    """Destinations with at least one loadable pending file (a handful of names)."""
+    rows = landing.loadable.select("DEST_SCHEMA", "DEST_TABLE").distinct().orderBy("DEST_SCHEMA", "DEST_TABLE")
+    return [(r[0], r[1]) for r in rows.collect()]
 
 
-def incremental_load(spark: SparkSession, config: LoadConfig) -> LoadResult:
+def incremental_load(spark: SparkSession, config: LoadConfig,
+                     after_write: Callable[[str, str], None] | None = None) -> LoadResult:
     """Load every pending file into its table, across all schemas, and log each file.
 
-    Invalid files are reported and skipped.  Files holding a text value longer than
+    Refused files are reported and skipped.  Files holding a text value longer than
     ``config.max_text_length`` are quarantined (not loaded, not logged) unless
     ``native_types`` is set.  A second run with nothing new loads nothing.
+    ``after_write(dest_schema, dest_table)`` is called after each table's write and before
+    its log rows, for monitoring (or to stop a run there).
     """
     run_start = _now()
     log_name = L.ensure_log(spark, config.target_location, config.namespace, config.log_table)
-    log = L.read_log(spark, log_name) if config.use_log else None
-    m = plan_manifest(spark, config, log)
-    dests = [(r[0], r[1]) for r in m.pending.select("DEST_SCHEMA", "DEST_TABLE").distinct()
-             .orderBy("DEST_SCHEMA", "DEST_TABLE").collect()]
-    outcomes = [load_destination(spark, config, m, s, t, log_name) for s, t in dests]
-    log_rows = L.read_log(spark, log_name).where(
-        F.col("IMPORT_TIME") >= F.lit(run_start).cast("timestamp_ntz"))
-    return LoadResult(log_rows, m.invalid, outcomes, m, log_name)
-
-
-def loaded_table(spark: SparkSession, config: LoadConfig, dest_schema: str, dest_table: str) -> DataFrame:
-    """A destination table with its ``DEST_SCHEMA`` as a column, lineage column dropped."""
+    log = L.read_log(spark, log_name)
+    landing = Landing(spark, config, log)
+    outcomes = [load_destination(landing, s, t, log_name, after_write) for s, t in destinations(landing)]
+    log_rows = L.read_log(spark, log_name).where(F.col("IMPORT_TIME") >= F.lit(run_start).cast("timestamp_ntz"))
+    return LoadResult(log_rows, landing.candidate_refusals, landing.quarantine, outcomes, landing, log_name)
+
+
+def loaded_table(spark: SparkSession, config: LoadConfig, dest_schema: str, dest_table: str,
+                 columns: list[str] | None = None) -> DataFrame:
+    """A destination table with ``DEST_SCHEMA`` as a column and the lineage column dropped."""
     df = spark.table(C.qualified(config.namespace, dest_schema, dest_table))
-    return df.select(F.lit(dest_schema).alias("DEST_SCHEMA"), *[F.col(f"`{c}`") for c in df.columns if c != LINEAGE_COLUMN])
+    cols = columns or [c for c in df.columns if c != LINEAGE_COLUMN]
+    return df.select(F.lit(dest_schema).alias("DEST_SCHEMA"), *[F.col(f"`{c}`") for c in cols])
 
 
-def loaded_tables(spark: SparkSession, config: LoadConfig, dest_table: str, schemas: list[str]) -> DataFrame | None:
-    parts = [loaded_table(spark, config, s, dest_table) for s in schemas
+def loaded_tables(spark: SparkSession, config: LoadConfig, dest_table: str, schemas: list[str],
+                  columns: list[str] | None = None) -> DataFrame | None:
+    """The union of one table name over several schemas, aligned by name."""
+    parts = [loaded_table(spark, config, s, dest_table, columns) for s in schemas
              if C.table_exists(spark, config.namespace, s, dest_table)]
     if not parts:
         return None
     out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def target_rows(spark: SparkSession, config: LoadConfig) -> DataFrame:
+    """``(DEST_SCHEMA, DEST_TABLE)`` once per row of every target table of this configuration."""
+    prefix = config.namespace.lower()
+    parts = []
+    for db in [r[0] for r in spark.sql("SHOW DATABASES").collect()]:
+        if not db.lower().startswith(prefix):
+            continue
+        for t in spark.catalog.listTables(db):
+            if t.tableType == "VIEW":
+                continue
+            schema, table = db[len(prefix):].upper(), t.name.upper()
+            if (schema, table) == tuple(x.upper() for x in L.split_log_table(config.log_table)):
+                continue
+            parts.append(spark.table(f"{C.quote(db)}.{C.quote(t.name)}").select(
+                F.lit(schema).alias("DEST_SCHEMA"), F.lit(table).alias("DEST_TABLE")))
+    if not parts:
+        return spark.createDataFrame([], "DEST_SCHEMA string, DEST_TABLE string")
+    out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_report(spark: SparkSession, config: LoadConfig, log_rows: DataFrame) -> DataFrame:
+    """Per destination with log rows: files logged, rows staged (their RECORDS_IMPORTED) and
+    rows now in the target."""
+    per = log_rows.groupBy("DEST_SCHEMA", "DEST_TABLE").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("RECORDS_IMPORTED").cast("long").alias("n_staged"))
+    held = target_rows(spark, config).groupBy("DEST_SCHEMA", "DEST_TABLE").agg(F.count(F.lit(1)).alias("n_inserted"))
+    return per.join(held, ["DEST_SCHEMA", "DEST_TABLE"], "left").select(
+        "DEST_SCHEMA", "DEST_TABLE", "n_files", "n_staged",
+        F.coalesce("n_inserted", F.lit(0)).cast("long").alias("n_inserted"))
+
+
+def rerun_summary(spark: SparkSession, config: LoadConfig, rerun: LoadResult, rows_before: int) -> DataFrame:
+    """One row for a run that followed a completed one: what it still found and what it added."""
+    def tagged(df: DataFrame, slot: int) -> DataFrame:
+        return df.select(*[F.lit(1 if i == slot else 0).alias(f"c{i}") for i in range(3)])
+
+    counts = (tagged(rerun.landing.pending, 0).unionByName(tagged(rerun.log_rows, 1))
+              .unionByName(tagged(target_rows(spark, config), 2))
+              .agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("long").alias(f"n{i}") for i in range(3)]))
+    return counts.select(F.col("n0").alias("files_pending"), F.col("n1").alias("log_rows_added"),
+                         (F.col("n2") - F.lit(rows_before)).cast("long").alias("rows_added"))

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import paths as P
 
+# Executors need not have this package installed: the tree walker travels by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
@@ -98,3 +103,52 @@ def hidden_files_report(entries: DataFrame) -> DataFrame:
         .otherwise(F.lit("not_parquet"))
     )
     return entries.where(~discovered).select("file_path", reason.alias("reason"), "has_layout")
+
+
+def _entry_lister(root: str):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        from landfall.sources.footers import _filesystem
+
+        fs, base = _filesystem(root)
+        for batch in batches:
+            paths, parquet = [], []
+            for top in batch.column("top").to_pylist():
+                info = fs.get_file_info(f"{base}/{top}")
+                infos = [info] if info.type == pafs.FileType.File else fs.get_file_info(
+                    pafs.FileSelector(f"{base}/{top}", recursive=True))
+                for i in infos:
+                    if i.type != pafs.FileType.File:
+                        continue
+                    is_parquet = False
+                    if i.size is not None and i.size >= 12:
+                        with fs.open_input_file(i.path) as f:
+                            f.seek(i.size - 4)
+                            is_parquet = f.read(4) == b"PAR1"
+                    paths.append(i.path[len(base) + 1:])
+                    parquet.append(is_parquet)
+            yield pa.RecordBatch.from_pydict({"file_path": pa.array(paths, pa.string()),
+                                              "has_layout": pa.array(parquet, pa.bool_())})
+
+    return run
+
+
+def list_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, hidden or not, with ``has_layout`` (it ends in the Parquet magic).
+
+    Spark's own listing skips hidden names, so this walk uses the file system directly:
+    the driver lists only the root's direct children (the delivery folders), and tasks walk
+    those subtrees in parallel.
+    """
+    import pyarrow.fs as pafs
+
+    from landfall.sources.footers import _filesystem
+
+    root = normalize_root(root)
+    fs, base = _filesystem(root)
+    tops = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))]
+    n = max(1, min(len(tops), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    frame = spark.createDataFrame([(t,) for t in tops], "top string").repartition(n)
+    return frame.mapInArrow(_entry_lister(root), "file_path string, has_layout boolean")

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.sources.discovery import normalize_root
 
+# Executors need not have this package installed: the footer reader travels by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOOTER_SCHEMA = "file_path string, ordinal int, column_name string, source_type string, num_rows bigint"
 
 

@@ -50,3 +50,8 @@ def read_log(spark: SparkSession, name: str) -> DataFrame:
 
 def append_log(rows: DataFrame, name: str) -> None:
     rows.select(*LOG_COLUMNS).write.insertInto(name)
+
+
+def split_log_table(log_table: str) -> tuple[str, str]:
+    db, _, table = log_table.rpartition(".")
+    return db or "default", table
