@@ -73,7 +73,7 @@ def path_facts(files: DataFrame, allow: DataFrame, schema_suffix: str = "") -> D
         .when(F.col("vintage").isNull(), F.lit("bad_date"))
         .when(F.col("allow_listed").isNull(), F.lit("unknown_table"))
     )
-    return facts.withColumn("allow_listed", F.coalesce("allow_listed", F.lit(False))).withColumn("path_reason", reason)
+    return facts.withColumn("path_reason", reason).withColumn("allow_listed", F.coalesce("allow_listed", F.lit(False)))
 
 
 def files_with_kept_columns(selected: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from landfall.sources.discovery import normalize_root
-from landfall.sources.footers import _filesystem
+from landfall.sources.discovery import _filesystem, normalize_root
 
 
 def quote(name: str) -> str:

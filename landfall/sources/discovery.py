@@ -24,6 +24,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
+def _filesystem(root: str):
+    import pyarrow.fs as pafs
+
+    if root.startswith("file:"):
+        path = root[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return pafs.LocalFileSystem(), path
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
 def normalize_root(root: str) -> str:
     """An absolute root without a trailing slash; local paths are made absolute."""
     root = root.rstrip("/") or "/"
@@ -110,8 +123,6 @@ def _entry_lister(root: str):
         import pyarrow as pa
         import pyarrow.fs as pafs
 
-        from landfall.sources.footers import _filesystem
-
         fs, base = _filesystem(root)
         for batch in batches:
             paths, parquet = [], []
@@ -144,8 +155,6 @@ def list_entries(spark: SparkSession, root: str) -> DataFrame:
     """
     import pyarrow.fs as pafs
 
-    from landfall.sources.footers import _filesystem
-
     root = normalize_root(root)
     fs, base = _filesystem(root)
     tops = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))]

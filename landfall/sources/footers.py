@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.discovery import normalize_root
+from landfall.sources.discovery import _filesystem, normalize_root
 
 # Executors need not have this package installed: the footer reader travels by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,19 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FOOTER_SCHEMA = "file_path string, ordinal int, column_name string, source_type string, num_rows bigint"
 
 
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if root.startswith("file:"):
-        path = root[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem(), path
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
 def _footer_reader(root: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
