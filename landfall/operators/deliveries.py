@@ -153,6 +153,8 @@ def _norm_text(c: str) -> Column:
 def article_history(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A version history of every article: one row per real change across vintages.
 
+    ``columns`` are the compared columns other than ``ARTICLE_ID``.
+
     A day's state is its last row; a new version starts when the state differs from the
     previous day's state (names compared after normalising white space and case).  The
     windows are per article, a few rows per delivery day.
