@@ -67,38 +67,17 @@ def decode_scanned_uri(uri: F.Column) -> F.Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def list_tree(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Every non-hidden file under ``root`` whose name matches ``glob``, at any depth.
+def discover_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files a load sees: ``file_path``, ``n_segments``, ``length``, ``landed_at``.
 
-    Columns: ``uri`` (as listed), ``file_path`` (root-relative, as written), ``length``,
-    ``landed_at`` (modification time as a zone-free UTC timestamp).
+    A file is discovered when its name ends in exactly ``.parquet`` and no segment of its
+    root-relative path starts with ``_`` or ``.``.  Zero-byte files are listed too (Spark's
+    own file listing drops them), so that a broken delivery is refused, not ignored.
     """
-    root = normalize_root(root)
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    return listed.select(
-        F.col("path").alias("uri"),
-        relative_path(F.col("path"), root).alias("file_path"),
-        F.col("length"),
-        P.micros_to_ntz(F.unix_micros(F.col("modificationTime"))).alias("landed_at"),
-    ).where(~P.is_hidden("file_path"))
-
-
-def discover_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files a load sees: ``file_path``, ``n_segments``, ``uri``, ``length``, ``landed_at``."""
-    files = list_tree(spark, root, "*.parquet").where(F.col("file_path").endswith(".parquet"))
-    return files.select(
-        "file_path",
-        P.n_segments("file_path").alias("n_segments"),
-        "uri",
-        "length",
-        "landed_at",
-    )
+    entries = list_entries(spark, root)
+    name = P.segment_from_end("file_path", 1)
+    files = entries.where(~P.is_hidden("file_path") & name.endswith(".parquet"))
+    return files.select("file_path", P.n_segments("file_path").alias("n_segments"), "length", "landed_at")
 
 
 def hidden_files_report(entries: DataFrame) -> DataFrame:
@@ -125,7 +104,7 @@ def _entry_lister(root: str):
 
         fs, base = _filesystem(root)
         for batch in batches:
-            paths, parquet = [], []
+            paths, parquet, sizes, mtimes = [], [], [], []
             for top in batch.column("top").to_pylist():
                 info = fs.get_file_info(f"{base}/{top}")
                 infos = [info] if info.type == pafs.FileType.File else fs.get_file_info(
@@ -140,14 +119,21 @@ def _entry_lister(root: str):
                             is_parquet = f.read(4) == b"PAR1"
                     paths.append(i.path[len(base) + 1:])
                     parquet.append(is_parquet)
-            yield pa.RecordBatch.from_pydict({"file_path": pa.array(paths, pa.string()),
-                                              "has_layout": pa.array(parquet, pa.bool_())})
+                    sizes.append(i.size)
+                    mtimes.append(None if i.mtime_ns is None else i.mtime_ns // 1000)
+            yield pa.RecordBatch.from_pydict({
+                "file_path": pa.array(paths, pa.string()),
+                "has_layout": pa.array(parquet, pa.bool_()),
+                "length": pa.array(sizes, pa.int64()),
+                "mtime_us": pa.array(mtimes, pa.int64()),
+            })
 
     return run
 
 
 def list_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``, hidden or not, with ``has_layout`` (it ends in the Parquet magic).
+    """Every file under ``root``, hidden or not: ``file_path`` (root-relative), ``has_layout``
+    (it ends in the Parquet magic), ``length`` and ``landed_at`` (modification time, UTC).
 
     Spark's own listing skips hidden names, so this walk uses the file system directly:
     the driver lists only the root's direct children (the delivery folders), and tasks walk
@@ -160,4 +146,7 @@ def list_entries(spark: SparkSession, root: str) -> DataFrame:
     tops = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))]
     n = max(1, min(len(tops), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     frame = spark.createDataFrame([(t,) for t in tops], "top string").repartition(n)
-    return frame.mapInArrow(_entry_lister(root), "file_path string, has_layout boolean")
+    listed = frame.mapInArrow(_entry_lister(root),
+                              "file_path string, has_layout boolean, length bigint, mtime_us bigint")
+    return listed.select("file_path", "has_layout", "length",
+                         P.micros_to_ntz(F.col("mtime_us")).alias("landed_at"))

@@ -33,6 +33,13 @@ def _footer_reader(root: str):
             out = {"file_path": [], "ordinal": [], "column_name": [], "source_type": [], "num_rows": []}
             for rel in batch.column("file_path").to_pylist():
                 with fs.open_input_file(f"{base}/{rel}") as handle:
+                    size = handle.size()
+                    if size < 12:
+                        # Not a Parquet file (e.g. zero bytes): it has no columns.
+                        continue
+                    handle.seek(size - 4)
+                    if handle.read(4) != b"PAR1":
+                        continue
                     meta = pq.ParquetFile(handle).metadata
                     schema = meta.schema.to_arrow_schema()
                     for i, fld in enumerate(schema):
