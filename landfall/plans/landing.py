@@ -9,6 +9,7 @@ from materialised metadata rather than from a new listing.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,16 @@ from landfall.sources.scan import long_values, stage
 def stable(df: DataFrame) -> DataFrame:
     """Materialise a reused plan and cut its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder when one is set (so lost
-    executors do not force a new listing), otherwise keeps the result cached.
+    With a checkpoint folder set (a shared folder on a cluster), the rows are written once as
+    Parquet under it and read back: one job, and a lost executor re-reads files instead of
+    recomputing from a listing or a log that has moved on.  Without one, the result is cached.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        return df.persist()
+    path = f"{folder.rstrip('/')}/landfall-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Landing:
@@ -167,28 +172,36 @@ class Landing:
         selected = self.selected.join(files.select("file_path"), "file_path", "left_semi")
         return stage(self.spark, self.config.root, selected, files, target, self.config.schema_suffix)
 
-    def text_columns(self, dest_table: str, target: T.StructType) -> list[str]:
-        kept_text = {
-            r[0] for r in self.selected.join(self.table_files(dest_table).select("file_path"), "file_path", "left_semi")
-            .where(F.col("source_type").isin("string", "large_string")).select("column_name").distinct().collect()
-        }
-        return [f.name for f in target.fields if isinstance(f.dataType, T.StringType) and f.name in kept_text]
+    @cached_property
+    def kept_text(self) -> dict[str, set[str]]:
+        """Kept columns stored as text, per destination table (a few names)."""
+        rows = (self.selected.where(F.col("source_type").isin("string", "large_string"))
+                .join(self.pending.select("file_path", "DEST_TABLE"), "file_path")
+                .select("DEST_TABLE", "column_name").distinct().collect())
+        out: dict[str, set[str]] = {}
+        for table, column in rows:
+            out.setdefault(table, set()).add(column)
+        return out
 
     def long_values(self, dest_table: str) -> DataFrame:
         """Pending files of the table holding a kept text value over the length limit."""
         target = self.target_schema(dest_table)
-        staged = self.raw_stage(dest_table, target)
-        return long_values(staged, self.text_columns(dest_table, target), self.config.max_text_length)
+        kept = self.kept_text.get(dest_table, set())
+        text_cols = [f.name for f in target.fields if isinstance(f.dataType, T.StringType) and f.name in kept]
+        return long_values(self.raw_stage(dest_table, target), text_cols, self.config.max_text_length)
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        """Every flagged (file, column) over all destination tables; empty with native types."""
+        """Every flagged (file, column) over all destination tables; empty with native types.
+
+        Only tables with a kept text column are scanned, and only those columns are read.
+        """
+        empty = self.spark.createDataFrame([], "file_path string, column_name string, max_length int, n_values bigint")
         if self.config.native_types:
-            return self.spark.createDataFrame([], "file_path string, column_name string, max_length int, n_values bigint")
-        tables = [r[0] for r in self.pending.select("DEST_TABLE").distinct().orderBy("DEST_TABLE").collect()]
-        parts = [self.long_values(t) for t in tables]
+            return empty
+        parts = [self.long_values(t) for t in sorted(self.kept_text)]
         if not parts:
-            return self.spark.createDataFrame([], "file_path string, column_name string, max_length int, n_values bigint")
+            return empty
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
