@@ -53,7 +53,7 @@ def version_path(base: str, version: int) -> str:
 
 
 def table_exists(spark: SparkSession, namespace: str, dest_schema: str, dest_table: str) -> bool:
-    return spark.catalog.tableExists(dest_table, database_name(namespace, dest_schema))
+    return spark.catalog.tableExists(f"{quote(database_name(namespace, dest_schema))}.{quote(dest_table)}")
 
 
 def register_or_create(spark: SparkSession, target_location: str, namespace: str, dest_schema: str,
