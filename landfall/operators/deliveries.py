@@ -147,7 +147,8 @@ def delivery_lag_profile(staged: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _norm_text(c: str) -> Column:
-    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+    """Text compared without case or white-space differences (Unicode white space included)."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"(?U)\s+", " ")))
 
 
 def article_history(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
