@@ -14,7 +14,7 @@ class TableSpec:
     """How one destination table (by upper-cased table dir name) is loaded.
 
     key:          merge key columns; ``None`` takes the first kept column of the table's
-                  defining file, as the original loader did.
+                  defining file.
     mode:         ``"insert"`` keeps existing keys untouched, ``"upsert"`` lets the latest
                   delivered row of a key replace the target's rows.
     column_types: optional ``{column: Spark DDL type}`` for the target; columns not named

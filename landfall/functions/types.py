@@ -3,7 +3,7 @@
 Footer types are Arrow type names such as ``decimal128(18, 0)``, ``timestamp[ns]`` or ``bool``.
 Three views exist for each:
 
-* the *declared* type, the SQL type text the original loader put into ``CREATE TABLE``;
+* the *declared* type, the SQL type text a table definition uses for the column;
 * the *read* type, the Spark type that reads the stored column without loss;
 * the *target* type, the Spark type of the column in the destination table.
 """
@@ -21,7 +21,7 @@ from landfall.functions.paths import nanos_to_ntz
 _DECIMAL = re.compile(r"^decimal(?:128|256)?\((\d+),\s*(\d+)\)$")
 _TIMESTAMP = re.compile(r"^timestamp\[(s|ms|us|ns)(?:,\s*tz=(.+))?\]$")
 
-# The five type renamings of the original loader, applied to the type text only:
+# The five declared-type renamings, applied to the type text only (never to column names):
 # decimal128 -> DECIMAL, bool -> VARCHAR(20), date32[day] -> DATE,
 # timestamp[ns] -> TIMESTAMP, string -> VARCHAR(10000).  Other names are kept as they are.
 DECLARED_TYPES = {

@@ -1,7 +1,7 @@
 """A ready configuration for the retail deliveries the loader was first written for.
 
-Three tables: articles, sales receipts and receipt lines.  Column names are the allow-list of
-the original loader; the types are the target types of each column.
+Three tables: articles, sales receipts and receipt lines.  Column names are the columns to
+load; the types are the target types of each column.
 """
 
 from __future__ import annotations
