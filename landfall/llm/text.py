@@ -86,8 +86,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut a text column into slices of about `limit` bytes; null counts as empty."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, most: int = 4095) -> Iterator[Slice]:
+    """Cut a text column into slices of about `limit` bytes and `most` texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -95,7 +95,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        to = min(max(at + 1, int(np.searchsorted(ends, done + limit, side="right"))), at + most)
         part = pc.fill_null(texts.slice(at, to - at), "").cast(pa.large_string())
         joined = pc.binary_join_element_wise(part, pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string()))
         data = np.frombuffer(joined.buffers()[2], dtype=np.uint8)
