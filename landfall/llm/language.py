@@ -192,6 +192,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_fields(docs, predicted(lettered), ["lang_pred", "score"])
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows whose text has a language, with their own columns unchanged."""
+    numbered = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return predict_language(numbered, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+
+
 def held_out(doc_id: str = "doc_id"):
     """The fifth of the documents that no model learns from; those without an id belong to it."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))

@@ -248,6 +248,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", F.col("n").alias("n_shingles"), "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns; repeated rows are such a group too."""
+    numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    groups = near_duplicates(numbered.select("number", F.col("row")[text].alias("text")), "number", similarity=similarity)
+    return numbered.join(groups.where("kept").select(F.col("doc_id").alias("number")), "number", "left_semi").select("row.*")
+
+
 def grouped_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document, at a similarity of 0.85 on shingles of five words."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
