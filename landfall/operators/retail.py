@@ -60,16 +60,17 @@ def loyalty_monthly(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_cards(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct loyalty cards per schema, store and month, by HyperLogLog++ sketches.
+def approx_distinct_cards(sales: DataFrame, size: int = 14) -> DataFrame:
+    """Distinct loyalty cards per schema, store and month, by theta sketches.
 
-    Sketches merge map-side, so a store holding a large share of all receipts costs one
-    fixed-size sketch per task instead of a shuffle of its card ids.  ``rsd`` 0.01 keeps
-    the error well inside five percent; an empty group estimates exactly 0.
+    Sketches merge map-side, so a store holding a large share of all receipts costs one sketch of
+    bounded size per task instead of a shuffle of its card ids.  A sketch counts exactly up to
+    2**size cards and stays well inside five percent beyond; an empty group estimates 0.
     """
     keyed = sales.where(F.col("SALES_ID").isNotNull())
+    sketch = F.theta_sketch_agg(F.col("LOYALTY_ID").cast("long"), size)
     return keyed.groupBy("DEST_SCHEMA", "MARKET_ID", _month("SALES_DATE").alias("month")).agg(
-        F.approx_count_distinct("LOYALTY_ID", rsd).cast("long").alias("cards_estimate"))
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("cards_estimate"))
 
 
 def receipt_price_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -25,19 +25,18 @@ from landfall.sources.footers import read_footers
 from landfall.sources.scan import long_values, stage
 
 
-def stable(df: DataFrame) -> DataFrame:
+def stable(df: DataFrame, target_location: str) -> DataFrame:
     """Materialise a reused plan and cut its lineage.
 
-    With a checkpoint folder set (a shared folder on a cluster), the rows are written once as
-    Parquet under it and read back: one job, and a lost executor re-reads files instead of
-    recomputing from a listing or a log that has moved on.  Without one, the result is cached.
+    The rows are written once as Parquet, under the session's checkpoint folder or else beside the
+    targets, and read back: a lost executor re-reads files instead of recomputing from a listing or a
+    log that has moved on.
     """
-    folder = df.sparkSession.sparkContext.getCheckpointDir()
-    if not folder:
-        return df.persist()
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or target_location
     path = f"{folder.rstrip('/')}/landfall-frames/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Landing:
@@ -72,7 +71,7 @@ class Landing:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return stable(M.path_facts(self.files, self.allow, self.config.schema_suffix))
+        return stable(M.path_facts(self.files, self.allow, self.config.schema_suffix), self.config.target_location)
 
     @cached_property
     def path_ok(self) -> DataFrame:
@@ -86,17 +85,17 @@ class Landing:
 
     @cached_property
     def candidate_footers(self) -> DataFrame:
-        return stable(read_footers(self.candidates, self.config.root))
+        return stable(read_footers(self.candidates, self.config.root), self.config.target_location)
 
     @cached_property
     def selected(self) -> DataFrame:
         """Kept columns of the pending files."""
-        return stable(S.select_columns(self.candidate_footers, self.candidates, self.allow))
+        return stable(S.select_columns(self.candidate_footers, self.candidates, self.allow), self.config.target_location)
 
     @cached_property
     def pending(self) -> DataFrame:
         kept = self.selected.select("file_path").distinct()
-        return stable(M.with_load_order(self.candidates.join(kept, "file_path", "left_semi")))
+        return stable(M.with_load_order(self.candidates.join(kept, "file_path", "left_semi")), self.config.target_location)
 
     @cached_property
     def candidate_refusals(self) -> DataFrame:
@@ -112,7 +111,7 @@ class Landing:
     @cached_property
     def path_ok_kept(self) -> DataFrame:
         footers = read_footers(self.path_ok, self.config.root)
-        return stable(S.select_columns(footers, self.path_ok, self.allow))
+        return stable(S.select_columns(footers, self.path_ok, self.allow), self.config.target_location)
 
     @cached_property
     def invalid(self) -> DataFrame:
@@ -149,8 +148,11 @@ class Landing:
         schema0 = first[0]["DEST_SCHEMA"]
         return [(r["column_name"], r["source_type"]) for r in first if r["DEST_SCHEMA"] == schema0]
 
-    def target_schema(self, dest_table: str, dest_schema: str | None = None) -> T.StructType:
-        """Target columns: the configured types, else those derived from the defining file."""
+    def target_schema(self, dest_table: str, dest_schema: str | None = None, presets: bool = True) -> T.StructType:
+        """Target columns: the configured types, else those derived from the defining file.
+
+        Without ``presets``, configured columns that the definition lacks are left out.
+        """
         spec = self.config.spec(dest_table)
         definition = self.definition(dest_table, dest_schema)
         fields = []
@@ -160,7 +162,7 @@ class Landing:
             fields.append(T.StructField(name, dtype, True))
         present = {n for n, _ in definition}
         for name, ddl in spec.column_types.items():
-            if name not in present:
+            if presets and name not in present:
                 fields.append(T.StructField(name, T._parse_datatype_string(ddl), True))
         return T.StructType(fields)
 
@@ -205,7 +207,7 @@ class Landing:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return stable(out)
+        return stable(out, self.config.target_location)
 
     @cached_property
     def loadable(self) -> DataFrame:

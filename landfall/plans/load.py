@@ -4,10 +4,11 @@ One manifest plan finds the work; then each destination table is loaded with one
 all its pending files, one merge and one write, followed by its log rows.  The number of
 Spark jobs follows the number of destination tables, never the number of files.
 
-Restart safety: every target row carries the id of the file it came from (``LOAD_FILE_ID``)
-and log rows are written only after the table's write has committed.  A run stopped between
-the two finds the file still pending, skips its rows because its id is already in the
-target, and writes the missing log rows, so nothing is loaded twice.
+Restart safety: a table's write takes effect as a whole or not at all, every target row carries the
+id of the file it came from (``LOAD_FILE_ID``), and log rows are written only after the write.  After
+a stop between the two the files are still pending.  An insert-only load then skips files that are in
+the target already.  A latest-wins load merges all keyed rows again, which gives the same table, and
+skips only the null-key rows that it holds.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.config import INSERT, UPSERT, LoadConfig
+from landfall.functions.paths import file_id
 from landfall.operators import merge as G
 from landfall.plans.landing import Landing
 from landfall.sources import catalog as C
@@ -71,6 +73,7 @@ def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_na
     name = C.qualified(config.namespace, dest_schema, dest_table)
     table = spark.table(name)
     has_lineage = LINEAGE_COLUMN in table.columns
+    table = table.select(*[F.col(f"`{c}`") for c in C.data_columns(spark, name)])
     fields = [f for f in table.schema.fields if f.name != LINEAGE_COLUMN]
     key = list(spec.key) if spec.key else [fields[0].name]
     data_cols = [f.name for f in fields]
@@ -79,15 +82,19 @@ def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_na
     files = landing.loadable.where((F.col("DEST_SCHEMA") == dest_schema) & (F.col("DEST_TABLE") == dest_table))
     if has_lineage and not created:
         # Files whose rows reached the target in a run that stopped before logging them.
-        applied = table.select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
-        staged = staged.join(applied, "file_id", "left_anti")
+        if spec.mode == UPSERT:
+            staged, unkeyed = G.split_null_keys(staged, key)
+            applied = G.split_null_keys(table, key)[1].select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
+            staged = staged.unionByName(unkeyed.join(applied, "file_id", "left_anti"))
+        else:
+            staged = staged.join(table.select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct(), "file_id", "left_anti")
 
     lineage = [F.col("file_id").alias(LINEAGE_COLUMN)] if has_lineage else []
     if spec.mode == INSERT:
         existing = None if created else table.select(*key)
         new_rows = G.insert_only(staged, key, existing)
         C.append(new_rows.select(*[F.col(f"`{c}`") for c in data_cols], *lineage),
-                 config.namespace, dest_schema, dest_table)
+                 config.target_location, config.namespace, dest_schema, dest_table)
     elif spec.mode == UPSERT:
         rows = staged.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in data_cols], *lineage)
         if created:
@@ -139,7 +146,8 @@ def incremental_load(spark: SparkSession, config: LoadConfig,
     log = L.read_log(spark, log_name)
     landing = Landing(spark, config, log)
     outcomes = [load_destination(landing, s, t, log_name, after_write) for s, t in destinations(landing)]
-    log_rows = L.read_log(spark, log_name).where(F.col("IMPORT_TIME") >= F.lit(run_start).cast("timestamp_ntz"))
+    log_rows = L.read_log(spark, log_name).where(F.col("IMPORT_TIME").between(  # later runs' rows are not this run's
+        F.lit(run_start).cast("timestamp_ntz"), F.lit(_now()).cast("timestamp_ntz")))
     return LoadResult(log_rows, landing.candidate_refusals, landing.quarantine, outcomes, landing, log_name)
 
 
@@ -147,7 +155,7 @@ def loaded_table(spark: SparkSession, config: LoadConfig, dest_schema: str, dest
                  columns: list[str] | None = None) -> DataFrame:
     """A destination table with ``DEST_SCHEMA`` as a column and the lineage column dropped."""
     df = spark.table(C.qualified(config.namespace, dest_schema, dest_table))
-    cols = columns or [c for c in df.columns if c != LINEAGE_COLUMN]
+    cols = columns or [c for c in df.columns if c not in (LINEAGE_COLUMN, C.RUN_COLUMN)]
     return df.select(F.lit(dest_schema).alias("DEST_SCHEMA"), *[F.col(f"`{c}`") for c in cols])
 
 
@@ -165,34 +173,25 @@ def loaded_tables(spark: SparkSession, config: LoadConfig, dest_table: str, sche
 
 
 def target_rows(spark: SparkSession, config: LoadConfig) -> DataFrame:
-    """``(DEST_SCHEMA, DEST_TABLE)`` once per row of every target table of this configuration."""
-    prefix = config.namespace.lower()
-    parts = []
-    for db in [r[0] for r in spark.sql("SHOW DATABASES").collect()]:
-        if not db.lower().startswith(prefix):
-            continue
-        for t in spark.catalog.listTables(db):
-            if t.tableType == "VIEW":
-                continue
-            schema, table = db[len(prefix):].upper(), t.name.upper()
-            if (schema, table) == tuple(x.upper() for x in L.split_log_table(config.log_table)):
-                continue
-            parts.append(spark.table(f"{C.quote(db)}.{C.quote(t.name)}").select(
-                F.lit(schema).alias("DEST_SCHEMA"), F.lit(table).alias("DEST_TABLE")))
-    if not parts:
-        return spark.createDataFrame([], "DEST_SCHEMA string, DEST_TABLE string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """``(DEST_SCHEMA, DEST_TABLE, file_id)`` once per row of every table that this configuration's log names."""
+    log = L.read_log(spark, L.ensure_log(spark, config.target_location, config.namespace, config.log_table))
+    out = spark.createDataFrame([], "DEST_SCHEMA string, DEST_TABLE string, file_id string")
+    for schema, table in log.select("DEST_SCHEMA", "DEST_TABLE").distinct().collect():  # a handful of names
+        if C.table_exists(spark, config.namespace, schema, table):
+            rows = spark.table(C.qualified(config.namespace, schema, table))
+            file_id = F.col(LINEAGE_COLUMN) if LINEAGE_COLUMN in rows.columns else F.lit(None).cast("string")
+            out = out.unionByName(rows.select(F.lit(schema).alias("DEST_SCHEMA"), F.lit(table).alias("DEST_TABLE"), file_id.alias("file_id")))
     return out
 
 
 def run_report(spark: SparkSession, config: LoadConfig, log_rows: DataFrame) -> DataFrame:
     """Per destination with log rows: files logged, rows staged (their RECORDS_IMPORTED) and
-    rows now in the target."""
+    rows of these files in the target."""
     per = log_rows.groupBy("DEST_SCHEMA", "DEST_TABLE").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("RECORDS_IMPORTED").cast("long").alias("n_staged"))
-    held = target_rows(spark, config).groupBy("DEST_SCHEMA", "DEST_TABLE").agg(F.count(F.lit(1)).alias("n_inserted"))
+    files = log_rows.select(file_id("FILE_PATH").alias("file_id")).distinct()
+    held = target_rows(spark, config).join(files, "file_id", "left_semi").groupBy("DEST_SCHEMA", "DEST_TABLE").agg(
+        F.count(F.lit(1)).alias("n_inserted"))
     return per.join(held, ["DEST_SCHEMA", "DEST_TABLE"], "left").select(
         "DEST_SCHEMA", "DEST_TABLE", "n_files", "n_staged",
         F.coalesce("n_inserted", F.lit(0)).cast("long").alias("n_inserted"))

@@ -1,19 +1,25 @@
 """Catalog targets: one Parquet table per destination, with an explicit location.
 
-Tables live at ``<target_location>/<db>/<table>/v<NNNNNN>``.  Insert-only loads append to the
-current version; a latest-wins load writes the whole new table to the next version and then
-points the table at it, so readers see the old version until the new one is complete.  A new
-session re-registers the highest version that holds a ``_SUCCESS`` marker (or ``v000001``).
+Tables live at ``<target_location>/<db>/<table>/v<NNNNNN>``.  Insert-only tables are partitioned by
+load run: each run writes its rows to a folder of its own, which becomes a partition only once the
+write is complete, so a load that stops halfway adds nothing.  A latest-wins load writes the whole
+new table to the next version and then points the table at it, so readers see the old version until
+the new one is complete.  Complete folders hold a ``_SUCCESS`` marker; all others are ignored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from landfall.sources.discovery import _filesystem, normalize_root
 
 
+RUN_COLUMN = "LOAD_RUN"
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -30,22 +36,23 @@ def table_base(target_location: str, namespace: str, dest_schema: str, dest_tabl
     return f"{normalize_root(target_location)}/{database_name(namespace, dest_schema)}/{dest_table}"
 
 
-def _versions(base: str) -> list[tuple[int, bool]]:
-    """(version, complete) pairs found under a table's base folder."""
+def _folders(path: str, prefix: str) -> dict[str, bool]:
+    """Folders below a path whose names start with a prefix, and whether their write is complete."""
     import pyarrow.fs as pafs
 
-    fs, path = _filesystem(base)
-    try:
-        infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-    except (FileNotFoundError, OSError):
-        return []
-    out = []
-    for info in infos:
-        name = info.base_name
-        if info.type == pafs.FileType.Directory and name.startswith("v") and name[1:].isdigit():
-            done = fs.get_file_info(f"{path}/{name}/_SUCCESS").type == pafs.FileType.File
-            out.append((int(name[1:]), done))
-    return sorted(out)
+    fs, path = _filesystem(path)
+    found = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    names = sorted(i.base_name for i in found if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix))
+    return {n: fs.get_file_info(f"{path}/{n}/_SUCCESS").type == pafs.FileType.File for n in names}
+
+
+def _complete_runs(version: str) -> list[str]:
+    return [n.partition("=")[2] for n, done in _folders(version, f"{RUN_COLUMN}=").items() if done]
+
+
+def _versions(base: str) -> list[tuple[int, bool]]:
+    """(version, complete) pairs found under a table's base folder."""
+    return [(int(n[1:]), done or bool(_complete_runs(f"{base}/{n}"))) for n, done in _folders(base, "v").items() if n[1:].isdigit()]
 
 
 def version_path(base: str, version: int) -> str:
@@ -56,47 +63,75 @@ def table_exists(spark: SparkSession, namespace: str, dest_schema: str, dest_tab
     return spark.catalog.tableExists(f"{quote(database_name(namespace, dest_schema))}.{quote(dest_table)}")
 
 
+def data_columns(spark: SparkSession, name: str) -> list[str]:
+    """A table's columns without the load run."""
+    return [c for c in spark.table(name).columns if c != RUN_COLUMN]
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def _adopt_runs(spark: SparkSession, name: str) -> None:
+    """Make partitions of all complete run folders, also of a run that stopped before it could."""
+    if RUN_COLUMN in spark.table(name).columns:
+        known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for run in _complete_runs(_location(spark, name)):
+            if run not in known:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({RUN_COLUMN} = '{run}')")
+
+
 def register_or_create(spark: SparkSession, target_location: str, namespace: str, dest_schema: str,
                        dest_table: str, schema: T.StructType) -> bool:
     """Make sure the destination exists; return True when it was created now (empty).
 
-    An existing catalog table is never altered.  A table missing from the catalog but present
-    on storage is registered at its latest complete version with its stored columns.
+    The columns of an existing catalog table are never altered.  A table missing from the catalog but
+    present on storage is registered at its latest complete version with its stored columns.
     """
     db = database_name(namespace, dest_schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
+    name = qualified(namespace, dest_schema, dest_table)
     if table_exists(spark, namespace, dest_schema, dest_table):
+        _adopt_runs(spark, name)
         return False
     base = table_base(target_location, namespace, dest_schema, dest_table)
     complete = [v for v, done in _versions(base) if done]
-    name = qualified(namespace, dest_schema, dest_table)
-    if complete:
-        loc = version_path(base, complete[-1])
+    loc = version_path(base, complete[-1] if complete else 1)
+    runs = _complete_runs(loc) if complete else []
+    if complete and not runs:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
         return False
-    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    loc = version_path(base, 1)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{loc}'")
-    return True
+    stored = spark.read.parquet(f"{loc}/{RUN_COLUMN}={runs[0]}").schema if runs else schema
+    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in stored.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, {RUN_COLUMN} string) USING parquet PARTITIONED BY ({RUN_COLUMN}) LOCATION '{loc}'")
+    _adopt_runs(spark, name)
+    return not runs
 
 
-def append(df: DataFrame, namespace: str, dest_schema: str, dest_table: str) -> None:
-    """Append rows, aligned to the table's column order by name."""
+def append(df: DataFrame, target_location: str, namespace: str, dest_schema: str, dest_table: str) -> None:
+    """Add rows, aligned to the table's columns by name: all of them or, if the write stops, none."""
     spark = df.sparkSession
     name = qualified(namespace, dest_schema, dest_table)
-    cols = spark.table(name).columns
-    df.select(*[f"`{c}`" for c in cols]).write.insertInto(name)
+    cols = data_columns(spark, name)
+    if RUN_COLUMN not in spark.table(name).columns:  # a table that was last loaded by latest-wins
+        rows = spark.table(name).select(*[f"`{c}`" for c in cols])
+        return replace(rows.unionByName(df.select(*[f"`{c}`" for c in cols])), target_location, namespace, dest_schema, dest_table)
+    run = uuid.uuid4().hex
+    df.select(*[f"`{c}`" for c in cols]).write.parquet(f"{_location(spark, name)}/{RUN_COLUMN}={run}")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION ({RUN_COLUMN} = '{run}')")
 
 
 def replace(df: DataFrame, target_location: str, namespace: str, dest_schema: str, dest_table: str) -> None:
     """Write ``df`` as the table's next version, then point the table at it."""
     spark = df.sparkSession
     name = qualified(namespace, dest_schema, dest_table)
-    cols = spark.table(name).columns
     base = table_base(target_location, namespace, dest_schema, dest_table)
-    known = [v for v, _ in _versions(base)]
-    nxt = (max(known) if known else 1) + 1
-    loc = version_path(base, nxt)
-    df.select(*[f"`{c}`" for c in cols]).write.mode("errorifexists").parquet(loc)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
+    loc = version_path(base, max([v for v, _ in _versions(base)], default=1) + 1)
+    df.select(*[f"`{c}`" for c in data_columns(spark, name)]).write.mode("errorifexists").parquet(loc)
+    if RUN_COLUMN in spark.table(name).columns:  # the files of an external table stay
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{loc}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
     spark.catalog.refreshTable(name)

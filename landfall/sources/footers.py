@@ -40,7 +40,10 @@ def _footer_reader(root: str):
                     handle.seek(size - 4)
                     if handle.read(4) != b"PAR1":
                         continue
-                    meta = pq.ParquetFile(handle).metadata
+                    try:
+                        meta = pq.ParquetFile(handle).metadata
+                    except pa.ArrowInvalid:  # a damaged footer: no columns either, so the file is refused
+                        continue
                     schema = meta.schema.to_arrow_schema()
                     for i, fld in enumerate(schema):
                         out["file_path"].append(rel)

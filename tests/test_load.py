@@ -135,6 +135,57 @@ def test_restart_after_write_before_log_repeats_nothing(spark, tree, workdir):
     assert LD.loaded_table(spark, cfg, "RETAIL", "SALES").count() == 6
 
 
+def test_stop_while_publishing_loses_and_repeats_nothing(spark, tree, workdir, monkeypatch):
+    cfg = _config(tree, os.path.join(workdir, "t"))
+    write = LD.C.append
+
+    def half(df, target_location, namespace, dest_schema, dest_table):
+        # A made-up stop: some rows lie in a run folder that was never completed.
+        folder = os.path.join(workdir, "t", f"{namespace}{dest_schema}", dest_table, "v000001", "LOAD_RUN=stopped")
+        df.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(LD.C, "append", half)
+    with pytest.raises(RuntimeError):
+        LD.incremental_load(spark, cfg)
+    monkeypatch.setattr(LD.C, "append", write)
+    result = LD.incremental_load(spark, cfg)
+    assert result.log_rows.count() == 3
+    assert LD.loaded_table(spark, cfg, "RETAIL", "SALES").count() == 6
+    report = LD.run_report(spark, cfg, result.log_rows).collect()
+    assert [(r.n_files, r.n_staged, r.n_inserted) for r in report] == [(3, 7, 6)]
+    # A new session finds the same rows from the folders alone.
+    spark.sql(f"DROP TABLE {LD.C.qualified(cfg.namespace, 'RETAIL', 'SALES')}")
+    assert LD.incremental_load(spark, cfg).log_rows.count() == 0
+    LD.C.register_or_create(spark, cfg.target_location, cfg.namespace, "RETAIL", "SALES", None)
+    assert LD.loaded_table(spark, cfg, "RETAIL", "SALES").count() == 6
+
+
+def test_latest_wins_restart_keeps_the_newer_row(spark, tree, workdir):
+    cfg = _config(tree, os.path.join(workdir, "t"), tables={"SALES": TableSpec(key=("SALES_ID",), mode=UPSERT)})
+
+    def stop(schema, table):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        LD.incremental_load(spark, cfg, after_write=stop)
+    first = LD.incremental_load(spark, cfg)
+    rows = Counter((r.SALES_ID, r.PRICE) for r in LD.loaded_table(spark, cfg, "RETAIL", "SALES").collect())
+    assert rows == Counter({(1, Decimal("1.00")): 1, (2, Decimal("4.00")): 1, (3, Decimal("3.00")): 1,
+                            (None, Decimal("9.99")): 1, (None, Decimal("8.88")): 1})
+    _write(tree, "x_20211019/retail/sales/later.parquet", _sales(_d([3]), [Decimal("3.30")]))
+    LD.incremental_load(spark, cfg)
+    assert first.log_rows.count() == 3
+
+
+def test_a_damaged_file_does_not_stop_the_load(spark, tree, workdir):
+    with open(os.path.join(tree, "x_20211019/retail/sales/damaged.parquet"), "wb") as f:
+        f.write(b"PAR1" + b"x" * 40 + b"PAR1")  # made-up damage
+    result = LD.incremental_load(spark, _config(tree, os.path.join(workdir, "t")))
+    assert result.log_rows.count() == 3
+    assert "x_20211019/retail/sales/damaged.parquet" in {r.file_path for r in result.refused.collect()}
+
+
 def test_long_text_is_quarantined_unless_native(spark, workdir):
     root = os.path.join(workdir, "tree")
     ok = pa.table({"SALES_ID": pa.array([Decimal(1)], pa.decimal128(18, 0)), "NOTE_TEXT": ["x" * 10000]})
