@@ -34,7 +34,7 @@ _KEPT = np.array([b if chr(b).isalpha() or b > 127 else 32 for b in range(256)],
 class LanguageModel:
     """All languages' automata in one table.
 
-    The entry at state + letter is twice the next state, plus one if a phrase ended there.
+    The entry at state + letter is twice the next state, plus one if the letter starts a phrase.
     """
 
     languages: list[str]
@@ -107,8 +107,10 @@ def build_model(samples: dict[str, str], sample_bytes: int = SAMPLE_BYTES) -> La
         to = np.fromiter((t for m in moves for t in m.values()), np.int64)
         table = np.full((len(moves), width), -1, dtype=np.int64)
         table[state, letter] = to
-        restart = np.where(table[0] < 0, 0, table[0])  # a phrase ends and the letter starts the next one
-        tables.append(np.where(table < 0, (restart * width + base) * 2 + 1, (table * width + base) * 2).astype(np.int32).ravel())
+        starts = table < 0  # no phrase goes on with this letter, so it starts the next one
+        starts[0] = True
+        restart = np.where(table[0] < 0, 0, table[0])  # an unknown letter is a phrase of its own
+        tables.append(((np.where(table < 0, restart, table) * width + base) * 2 + starts).astype(np.int32).ravel())
         roots.append(base)
         base += len(moves) * width
     if base >= 1 << 30:
@@ -129,7 +131,7 @@ def phrases(data: np.ndarray, starts: np.ndarray, model: LanguageModel) -> np.nd
     at, size, doc = at[order], size[order], doc[order]
     active = np.searchsorted(-size, -np.arange(BLOCK), side="left")  # blocks longer than each step
     state = np.repeat(model.roots[:, None], len(at), axis=1)
-    count = np.ones(state.shape, dtype=np.int32)
+    count = np.zeros(state.shape, dtype=np.int32)
     for step in range(int(size[0]) if len(size) else 0):
         k = active[step]
         moved = model.table[state[:, :k] + letters[at[:k] + step]]
