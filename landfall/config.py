@@ -30,7 +30,7 @@ class TableSpec:
 class LoadConfig:
     """Settings of one load run.
 
-    root:            landing tree root (a local path or an hdfs:// URI).
+    root:            landing tree root (a local path, or an hdfs, s3a, gs or abfss URI).
     target_location: folder under which target tables and the load log keep their files.
     allow_list:      ``{DEST_TABLE: [column, ...]}``; names are matched with case.
     as_of:           the run date; the look-back window starts ``days_back`` days earlier.

@@ -74,6 +74,10 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def nanos_to_micros(nanos: Column) -> Column:
+    return F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")
+
+
 def nanos_to_ntz(nanos: Column) -> Column:
     """Nanoseconds since the epoch, floored to the microsecond, as a zone-free timestamp."""
-    return micros_to_ntz(F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long"))
+    return micros_to_ntz(nanos_to_micros(nanos))

@@ -16,10 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.paths import nanos_to_ntz
+from landfall.functions.paths import nanos_to_micros, nanos_to_ntz
 
 _DECIMAL = re.compile(r"^decimal(?:128|256)?\((\d+),\s*(\d+)\)$")
 _TIMESTAMP = re.compile(r"^timestamp\[(s|ms|us|ns)(?:,\s*tz=(.+))?\]$")
+_NESTED = re.compile(r"^(?:large_)?(list|struct|map)<(.*)>$", re.DOTALL)
+_MAP_NAME = re.compile(r" \('[^']*'\)$")  # a stored map's name follows its value type
 
 # The five declared-type renamings, applied to the type text only (never to column names):
 # decimal128 -> DECIMAL, bool -> VARCHAR(20), date32[day] -> DATE,
@@ -40,6 +42,10 @@ _SIMPLE_READ = {
     "int16": T.ShortType(),
     "int32": T.IntegerType(),
     "int64": T.LongType(),
+    "uint8": T.ShortType(),
+    "uint16": T.IntegerType(),
+    "uint32": T.LongType(),
+    "uint64": T.DecimalType(20, 0),
     "float": T.FloatType(),
     "double": T.DoubleType(),
     "binary": T.BinaryType(),
@@ -63,8 +69,34 @@ def declared_type_col(source_type: Column) -> Column:
     return expr.otherwise(source_type)
 
 
+def _parts(inner: str) -> list[str]:
+    """Cut the inside of a nested type's name at the commas that are not within brackets."""
+    parts, depth = [""], 0
+    for c in inner:
+        depth += (c in "<([") - (c in ">)]")
+        if c == "," and depth == 0:
+            parts.append("")
+        else:
+            parts[-1] += c
+    return [p.strip().removesuffix(" not null") for p in parts]
+
+
+def _nested_type(kind: str, inner: str) -> T.DataType:
+    parts = _parts(inner)
+    if kind == "map":
+        return T.MapType(read_type(parts[0]), read_type(_MAP_NAME.sub("", parts[1])))
+    fields = [p.partition(": ") for p in parts if p]
+    if kind == "struct":
+        return T.StructType([T.StructField(name, read_type(t)) for name, _, t in fields])
+    return T.ArrayType(read_type(fields[0][2]))
+
+
 def read_type(source_type: str) -> T.DataType:
-    """Spark type that reads the stored column; nanosecond timestamps are read as raw longs."""
+    """Spark type that reads the stored column; nanosecond timestamps are read as raw longs, and stay
+    so within lists, structs and maps."""
+    m = _NESTED.match(source_type)
+    if m:
+        return _nested_type(m.group(1), m.group(2))
     m = _DECIMAL.match(source_type)
     if m:
         return T.DecimalType(int(m.group(1)), int(m.group(2)))
@@ -91,11 +123,14 @@ def target_type(source_type: str, native_types: bool = False) -> T.DataType:
 def convert(col: Column, source_type: str, target: T.DataType) -> Column:
     """Convert a column read with ``read_type(source_type)`` to ``target``.
 
-    Nanosecond timestamps are floored to the microsecond, booleans become the text
+    Nanosecond timestamps are floored to the microsecond (those with a zone are moments in time,
+    whatever the session's zone), booleans become the text
     ``True``/``False`` for text targets, doubles round half up when cast to decimals.
     """
     m = _TIMESTAMP.match(source_type)
-    if m and m.group(1) == "ns":
+    if m and m.group(1) == "ns" and m.group(2):
+        col = F.timestamp_micros(nanos_to_micros(col))
+    elif m and m.group(1) == "ns":
         col = nanos_to_ntz(col)
         if isinstance(target, T.TimestampNTZType):
             return col

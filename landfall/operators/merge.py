@@ -54,12 +54,6 @@ def first_file_wins(staged: DataFrame, key: Sequence[str], group: Sequence[str]
     )
 
 
-def path_order_winners(staged: DataFrame, key: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Per (group, non-null key): the first file holding it when files sort by path alone."""
-    kf = key_files(staged, key, group)
-    return kf.groupBy(*group, *key).agg(F.min("file_path").alias("path_winner"))
-
-
 def insert_only(staged: DataFrame, key: Sequence[str], existing_keys: DataFrame | None = None,
                 group: Sequence[str] = ()) -> DataFrame:
     """Rows an insert-only merge adds to a target holding ``existing_keys``.

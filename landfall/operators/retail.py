@@ -127,12 +127,16 @@ def change_check(sales: DataFrame) -> DataFrame:
         F.col("gap") != 0)
 
 
+#: Missing receipt numbers that are expanded at once.
+GAP_BLOCK = 10_000
+
+
 def missing_receipt_numbers(sales: DataFrame) -> DataFrame:
     """Receipt numbers never delivered, per store, till and business day.
 
     Each group's numbers are sorted by one window and only the gaps between neighbours
-    are expanded, so work is proportional to rows plus missing numbers; no group is ever
-    gathered into one task.
+    are expanded, so work is proportional to rows plus missing numbers.  A gap is cut into
+    blocks first, so that one absurd receipt number needs no array of its own length.
     """
     grp = ["DEST_SCHEMA", "MARKET_ID", "TERMINAL_ID", "SALES_DATE"]
     rows = sales.where(F.col("MARKET_ID").isNotNull() & F.col("TERMINAL_ID").isNotNull()
@@ -140,7 +144,10 @@ def missing_receipt_numbers(sales: DataFrame) -> DataFrame:
     nrs = rows.select(*grp, F.col("TERMINAL_DAILY_SALES_NR").cast("long").alias("nr")).distinct()
     prev = F.lag("nr").over(Window.partitionBy(*grp).orderBy("nr"))
     gaps = nrs.select(*grp, "nr", F.coalesce(prev, F.lit(0)).alias("prev")).where(F.col("nr") - F.col("prev") > 1)
-    return gaps.select(*grp, F.explode(F.sequence(F.col("prev") + 1, F.col("nr") - 1)).alias("missing_nr"))
+    blocks = gaps.select(*grp, "nr", F.explode(F.sequence(F.col("prev") + 1, F.col("nr") - 1, F.lit(GAP_BLOCK))).alias("start"))
+    blocks = blocks.repartition(*grp, "start")  # a long gap is expanded by many tasks, one block at a time
+    last = F.least(F.col("start") + GAP_BLOCK - 1, F.col("nr") - 1)
+    return blocks.select(*grp, F.explode(F.sequence("start", last)).alias("missing_nr"))
 
 
 def unknown_articles(positions: DataFrame, articles: DataFrame) -> DataFrame:
@@ -186,22 +193,29 @@ def top_articles_by_revenue(positions: DataFrame, articles: DataFrame, n: int =
 
 
 def product_group_revenue(positions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Live line revenue per product group.  Lines are summed per article before the join, so an
+    article on a tenth of all lines meets the join as one row."""
     groups = articles.where(F.col("ARTICLE_ID").isNotNull()).select(
         "DEST_SCHEMA", "ARTICLE_ID", "PRODUCT_GROUP", F.upper(F.trim("PRODUCT_GROUP_DESC")).alias("group_desc"))
-    lines = _live(positions).join(groups, ["DEST_SCHEMA", "ARTICLE_ID"], "left")
-    return lines.groupBy("DEST_SCHEMA", "PRODUCT_GROUP").agg(
+    per = _live(positions).groupBy("DEST_SCHEMA", "ARTICLE_ID").agg(
+        F.sum("PRICE").alias("PRICE"), F.sum("AMOUNT").alias("AMOUNT"), F.count(F.lit(1)).alias("n"))
+    return per.join(groups, ["DEST_SCHEMA", "ARTICLE_ID"], "left").groupBy("DEST_SCHEMA", "PRODUCT_GROUP").agg(
         F.min("group_desc").alias("group_desc"),
         F.sum("PRICE").cast(MONEY).alias("revenue"),
         F.sum("AMOUNT").cast(MONEY).alias("quantity"),
-        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("n").alias("n_lines"),
     )
 
 
 def receipt_lines_enriched(sales: DataFrame, positions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each keyed receipt line with its receipt's day and store and its article's name and group."""
+    """Each keyed receipt line with its receipt's day and store and its article's name and group.
+
+    An article that several schemas describe is taken from the first of them by name.
+    """
     lines = positions.where(F.col("SALES_ID").isNotNull() & F.col("POSITION_ID").isNotNull())
     receipts = sales.where(F.col("SALES_ID").isNotNull()).select("DEST_SCHEMA", "SALES_ID", "SALES_DATE", "MARKET_ID")
-    items = articles.where(F.col("ARTICLE_ID").isNotNull()).select("ARTICLE_ID", "DESCRIPTION", "PRODUCT_GROUP")
+    items = articles.where(F.col("ARTICLE_ID").isNotNull()).groupBy("ARTICLE_ID").agg(
+        F.min(F.struct("DEST_SCHEMA", "DESCRIPTION", "PRODUCT_GROUP")).alias("item")).select("ARTICLE_ID", "item.DESCRIPTION", "item.PRODUCT_GROUP")
     return (lines.join(receipts, ["DEST_SCHEMA", "SALES_ID"], "left")
             .join(items, "ARTICLE_ID", "left")
             .select("DEST_SCHEMA", "SALES_ID", "POSITION_ID", "ARTICLE_ID", "AMOUNT", "PRICE", "CANCELED",

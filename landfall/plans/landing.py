@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from landfall.config import LoadConfig
 from landfall.functions.types import target_type
 from landfall.operators import manifest as M
 from landfall.operators import schemas as S
-from landfall.sources.discovery import discover_files
+from landfall.sources.discovery import discover_files, discovered
 from landfall.sources.footers import read_footers
 from landfall.sources.scan import long_values, stage
 
@@ -43,8 +43,9 @@ class Landing:
     """Views of the tree at ``config.root`` under ``config``.
 
     ``log`` is the load log as a DataFrame (any frame with ``FILE_PATH``); ``None`` treats
-    every file as never loaded.  ``only`` (a frame with root-relative ``file_path``)
-    narrows the tree to those files, as a file stream's micro-batch does.
+    every file as never loaded.  ``only`` (a frame with root-relative
+    ``file_path``, ``length`` and ``landed_at``) stands for the tree's listing, as a file stream's
+    micro-batch does.
     """
 
     def __init__(self, spark: SparkSession, config: LoadConfig, log: DataFrame | None = None,
@@ -62,9 +63,7 @@ class Landing:
 
     @cached_property
     def files(self) -> DataFrame:
-        files = discover_files(self.spark, self.config.root)
-        if self.only is not None:
-            files = files.join(self.only.select("file_path"), "file_path", "left_semi")
+        files = discover_files(self.spark, self.config.root) if self.only is None else discovered(self.only)
         if self.config.landed_before is not None:
             files = files.where(F.col("landed_at") <= F.lit(self.config.landed_before).cast("timestamp_ntz"))
         return files
@@ -122,9 +121,17 @@ class Landing:
         kept = self.path_ok_kept.select("file_path").distinct()
         return self.path_ok.join(kept, "file_path", "left_semi")
 
+    def valid_where(self, condition: Column) -> DataFrame:
+        """Valid files that meet a condition on their path facts; only their footers are read."""
+        files = self.path_ok.where(condition)
+        kept = S.select_columns(read_footers(files, self.config.root), files, self.allow).select("file_path").distinct()
+        return files.join(kept, "file_path", "left_semi")
+
     @cached_property
     def in_window(self) -> DataFrame:
-        return self.valid.where(M.in_window(self.config.as_of, self.config.days_back))
+        if "path_ok_kept" in self.__dict__:  # all footers have been read already
+            return self.valid.where(M.in_window(self.config.as_of, self.config.days_back))
+        return self.valid_where(M.in_window(self.config.as_of, self.config.days_back))
 
     # -- tables ----------------------------------------------------------------------------
 

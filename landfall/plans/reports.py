@@ -39,7 +39,7 @@ def filter_lookback(landing: Landing) -> DataFrame:
 def lookback_skipped_files(landing: Landing, log: DataFrame) -> DataFrame:
     """Valid files older than the window: a load passes over them without notice."""
     start = M.window_start(landing.config.as_of, landing.config.days_back)
-    old = landing.valid.where(F.col("vintage") < F.lit(start)) if start is not None else landing.valid.limit(0)
+    old = landing.valid_where(F.col("vintage") < F.lit(start) if start is not None else F.lit(False))
     logged = log.select(F.col("FILE_PATH").alias("file_path")).distinct().withColumn("ever_logged", F.lit(True))
     return old.join(logged, "file_path", "left").select(
         "file_path", "vintage",
@@ -63,7 +63,7 @@ def load_summary(landing: Landing) -> DataFrame:
 
 def hidden_files(landing: Landing) -> DataFrame:
     """Entries under the root that discovery passes over, with whether each is Parquet."""
-    return hidden_files_report(list_entries(landing.spark, landing.config.root))
+    return hidden_files_report(list_entries(landing.spark, landing.config.root), landing.config.root)
 
 
 def inspect_schemas(landing: Landing) -> DataFrame:

@@ -62,7 +62,7 @@ def _footer_reader(root: str):
     return read
 
 
-def read_footers(files: DataFrame, root: str, files_per_task: int = 64) -> DataFrame:
+def read_footers(files: DataFrame, root: str) -> DataFrame:
     """One row per file and stored column, in stored order.
 
     ``files`` needs ``file_path`` (root-relative).  Output columns: ``file_path``, ``ordinal``

@@ -55,11 +55,6 @@ def layouts(selected: DataFrame, files: DataFrame) -> list[Layout]:
     return out
 
 
-# Paths per Parquet scan: a very long file list is read as several scans, unioned, so that
-# no single scan's file index has to hold the whole list at once.
-PATHS_PER_SCAN = 10000
-
-
 def scan_layout(spark: SparkSession, root: str, layout: Layout, target: T.StructType) -> DataFrame:
     """Read one layout's files; output ``file_path``, ``row_index`` and the target columns."""
     root = normalize_root(root)
@@ -75,12 +70,7 @@ def scan_layout(spark: SparkSession, root: str, layout: Layout, target: T.Struct
             cols.append(convert(F.col(f"`{field.name}`"), stored[field.name], field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    out = None
-    for i in range(0, len(paths), PATHS_PER_SCAN):
-        # File metadata columns resolve only against the scan itself, so select before the union.
-        part = spark.read.schema(schema).parquet(*paths[i:i + PATHS_PER_SCAN]).select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return spark.read.schema(schema).parquet(*paths).select(*cols)
 
 
 def stage(spark: SparkSession, root: str, selected: DataFrame, files: DataFrame,

@@ -16,6 +16,8 @@ from landfall.config import INSERT, UPSERT, LoadConfig, TableSpec
 from landfall.plans import load as LD
 from landfall.plans import reports as RP
 from landfall.plans.landing import Landing
+from landfall.sources.discovery import list_entries
+from landfall.streaming.file_stream import stream_load
 
 ALLOW = {"SALES": ["SALES_ID", "PRICE", "TS", "FLAG", "NOTE_TEXT"]}
 
@@ -214,3 +216,53 @@ def test_layouts_align_by_name_and_widen(spark, workdir):
     LD.incremental_load(spark, cfg)
     rows = sorted((int(r.SALES_ID), r.PRICE) for r in LD.loaded_table(spark, cfg, "RETAIL", "SALES").collect())
     assert rows == [(1, Decimal("1.01")), (2, Decimal("2.50"))]
+
+
+def test_nested_unsigned_and_zoned_columns(spark, workdir):
+    root = os.path.join(workdir, "tree")
+    moment = 1_634_428_800_123_456_789
+    _write(root, "x_20211018/retail/sales/a.parquet", pa.table({
+        "SALES_ID": pa.array([1], pa.uint32()),
+        "TAGS": pa.array([["a", None]], pa.list_(pa.string())),
+        "PLACE": pa.array([{"x": 1, "y": [Decimal("2.50")]}], pa.struct([("x", pa.uint8()), ("y", pa.list_(pa.decimal128(5, 2)))])),
+        "COUNTS": pa.array([[("k", 3)]], pa.map_(pa.string(), pa.int64())),
+        "TS": pa.array([moment], pa.timestamp("ns", "UTC"))}))
+    allow = {"SALES": ["SALES_ID", "TAGS", "PLACE", "COUNTS", "TS"]}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            cfg = _config(root, os.path.join(workdir, other.replace("/", "_")), allow_list=allow)
+            LD.incremental_load(spark, cfg)
+            row = LD.loaded_table(spark, cfg, "RETAIL", "SALES").withColumn("TS", F.unix_micros("TS")).first()
+            assert (row.SALES_ID, row.TAGS, row.COUNTS, row.TS) == (1, ["a", None], {"k": 3}, moment // 1000)
+            assert (row.PLACE.x, row.PLACE.y) == (1, [Decimal("2.50")])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_one_top_level_folder_is_walked_by_several_tasks(spark, workdir):
+    root = os.path.join(workdir, "tree")
+    names = {f"archive/eu/x_202110{d:02d}/retail/sales/a.parquet" for d in range(1, 29)} | {"top.parquet", "archive/b.parquet"}
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        open(os.path.join(root, name), "wb").close()
+    found = list_entries(spark, root).select("file_path", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.file_path for r in found) == sorted(names)
+    assert len({r.task for r in found}) > 1
+    assert list_entries(spark, os.path.join(workdir, "missing")).count() == 0
+
+
+def test_unknown_file_systems_are_refused_at_once(spark):
+    with pytest.raises(ValueError, match="cannot list"):
+        list_entries(spark, "ftp://host/landing")
+
+
+def test_stream_loads_each_file_once(spark, tree, workdir):
+    cfg = _config(tree, os.path.join(workdir, "t"))
+    for _ in range(2):
+        stream_load(spark, cfg, os.path.join(workdir, "progress")).awaitTermination()
+    batch = _config(tree, os.path.join(workdir, "b"))
+    LD.incremental_load(spark, batch)
+    streamed, loaded = (Counter(map(str, LD.loaded_table(spark, c, "RETAIL", "SALES").collect())) for c in (cfg, batch))
+    assert streamed == loaded
