@@ -32,8 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
     return os.path.join(top, f"llm-{uuid.uuid4().hex}")
 
 
+#: Folders that this process has made for intermediate results and not dropped.
+_folders: list[str] = []
+
+
+def stored_folders() -> list[str]:
+    return list(_folders)
+
+
+def drop_stored(spark: SparkSession, folders: list[str]) -> None:
+    """Delete intermediate results of this process; frames that read them can no longer be computed."""
+    for folder in folders:
+        if folder in _folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            _folders.remove(folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a frame once and read it back: lost executors then reread files instead of recomputing."""
     path = shared_folder(df.sparkSession)
+    _folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
