@@ -5,18 +5,22 @@ segments.  Every segment gives one sorted order of all nodes, in which similar n
 together: the longer the common prefix, the closer.  Each node is compared with the neighbours that
 share a prefix with it; in crowded regions those with the longest common prefix come first, so the
 depth follows the region.  The compared sketches only choose candidates: links are confirmed on the
-full shingle sets.  Where one text has very many variants, they are close to it but not to each
-other, so every node whose neighbours belong to other groups is also compared with those groups'
-most linked nodes.
+full shingle sets.
+
+What the orders miss is then found exactly.  Two sets of n and m shingles that are similar enough have
+so many in common that the first few of each, in any order that holds for all texts, share one.  Nodes
+of different groups that share such a shingle are compared.  The order puts shingles of crowds last, so
+that the texts of a crowd meet by what sets them apart from the rest of it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import text as T
@@ -31,6 +35,15 @@ NEIGHBOURS = 128
 BEST = 3
 #: How far a sketch's estimate may lie below the similarity asked for: four standard deviations.
 MARGIN = 0.15
+#: Nodes that share a leading shingle before it counts as one of a crowd.
+CROWD = 100
+#: One text in so many is looked at to learn which shingles are common, and how many of these are told apart from the rest.
+LOOKED_AT = 16
+COMMON = 1 << 20
+#: As MARGIN, for nodes that share a leading shingle: more than nine standard deviations.
+WIDE_MARGIN = 0.35
+#: Ratio of the largest to the smallest set size that are treated alike when leading shingles are compared.
+SIZE_STEP = 1.02
 
 _DOC_BITS = np.uint64(12)
 _N = ORDERS * DEPTH
@@ -60,9 +73,35 @@ def _binaries(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(rows.tobytes())])
 
 
-def signatures(texts: pa.Array) -> pa.Array:
-    """Number of shingles, two hashes of the whole set, and a signature of 16-bit values for each text."""
-    counts, sums, marks = [], [], []
+def _lists(values: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+    """Lists of shingles with the given lengths."""
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *counts])).astype(np.int32)
+    flat = np.concatenate([np.empty(0, np.uint64), *values]) >> _DOC_BITS
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+
+
+def whole_sets(texts: pa.Array) -> pa.Array:
+    """All shingles of each text in ascending order."""
+    parts = [shingle_sets(s) for s in T.slices(texts)]
+    return _lists([sets for sets, _ in parts], [np.diff(first) for _, first in parts])
+
+
+def leading(sets: np.ndarray, counts: np.ndarray, size: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The first shingles of each set, as many as asked for: in ascending order, but common ones last, the most common at the end."""
+    if len(common) and len(sets):
+        by_value = np.argsort(common)
+        at = np.minimum(np.searchsorted(common[by_value], sets), len(common) - 1)
+        rank = np.where(common[by_value][at] == sets, by_value[at] + 1, 0)
+        if rank.any():
+            sets = sets[np.lexsort((sets, rank, np.repeat(np.arange(len(counts)), counts)))]
+    first = np.cumsum(counts) - counts
+    return sets[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def signatures(texts: pa.Array, similarity: float, common: np.ndarray) -> pa.Array:
+    """Number of shingles, two hashes of the whole set, a signature of 16-bit values, and the leading shingles of each text."""
+    counts, sums, marks, leads, sizes = [], [], [], [], []
+    percent = round(100 * similarity)
     for s in T.slices(texts):
         sets, first = shingle_sets(s)
         n = np.diff(first)
@@ -76,6 +115,8 @@ def signatures(texts: pa.Array) -> pa.Array:
             x = (T.mix(sets + np.uint64(2)) >> np.uint64(32)).astype(np.uint32)
             for k in range(_N):
                 mark[some, k] = np.minimum.reduceat((x ^ _SHIFTS[k]) * _FACTORS[k], at) & np.uint32(0xFFFF)
+        sizes.append(np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0))
+        leads.append(leading(sets, n, sizes[-1], common))
         counts.append(n)
         sums.append(total)
         marks.append(mark)
@@ -83,19 +124,30 @@ def signatures(texts: pa.Array) -> pa.Array:
     total = np.concatenate(sums, axis=1) if sums else np.empty((2, 0), np.uint64)
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate(counts) if counts else [], pa.int64()), pa.array(total[0].view(np.int64)), pa.array(total[1].view(np.int64)),
-         _binaries(data.view(np.uint8).reshape(-1, 2 * _N))], names=["n", "set_a", "set_b", "signature"])
+         _binaries(data.view(np.uint8).reshape(-1, 2 * _N)), _lists(leads, sizes)], names=["n", "set_a", "set_b", "signature", "leading"])
+
+
+def sketches(marks: pa.Array) -> pa.Array:
+    """Two bits for each value of a signature."""
+    two = (np.frombuffer(b"".join(marks.to_pylist()), dtype="<u2").reshape(-1, _N) >> 8) & 3
+    return _binaries(np.packbits(np.concatenate([two & 1, two >> 1], axis=1).astype(bool), axis=1))
+
+
+def estimated(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of texts by their sketches."""
+    differ, half = a ^ b, a.shape[1] // 2
+    equal = 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / _N
+    return (4 * equal - 1) / 3  # values that differ still agree in two bits once in four
 
 
 def orders(marks: pa.Array) -> pa.Array:
-    """For each signature one sort key per order, and a sketch of two bits for each value."""
+    """For each signature one sort key per order, and its sketch."""
     data = np.frombuffer(b"".join(marks.to_pylist()), dtype="<u2").reshape(-1, _N)
-    two = (data >> 8) & 3
-    sketch = np.packbits(np.concatenate([two & 1, two >> 1], axis=1).astype(bool), axis=1)
     number = np.broadcast_to(np.arange(ORDERS, dtype=np.uint8)[None, :, None], (len(data), ORDERS, 1))
     places = np.concatenate([number, data.astype(">u2").view(np.uint8).reshape(-1, ORDERS, 2 * DEPTH)], axis=2)
     return pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(pa.array(np.arange(len(data) + 1, dtype=np.int32) * ORDERS), _binaries(places.reshape(-1, 2 * DEPTH + 1))),
-         _binaries(sketch)], names=["places", "sketch"])
+         sketches(marks)], names=["places", "sketch"])
 
 
 def neighbours(rows: pa.Table, similarity: float) -> pa.Table:
@@ -104,7 +156,6 @@ def neighbours(rows: pa.Table, similarity: float) -> pa.Table:
     node, n = rows.column("node").to_numpy(), rows.column("n").to_numpy()
     place = np.frombuffer(b"".join(rows.column("place").to_pylist()), dtype=np.uint8).reshape(size, -1)
     sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(size, -1)
-    half = sketch.shape[1] // 2
     region = np.concatenate([[0], np.cumsum((place[1:, :3] != place[:-1, :3]).any(axis=1))])  # the order and its first value
     a, b, like = [], [], []
     for step in range(1, min(NEIGHBOURS, size - 1) + 1):
@@ -112,9 +163,7 @@ def neighbours(rows: pa.Table, similarity: float) -> pa.Table:
         if not len(i):
             break
         i = i[np.minimum(n[i], n[i + step]) >= similarity * np.maximum(n[i], n[i + step])]
-        differ = sketch[i] ^ sketch[i + step]
-        equal = 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / _N
-        estimate = (4 * equal - 1) / 3  # values that differ still agree in two bits once in four
+        estimate = estimated(sketch[i], sketch[i + step])
         close = estimate >= similarity - MARGIN
         a.append(i[close])
         b.append(i[close] + step)
@@ -199,12 +248,69 @@ def _rooted(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Text of each node, which doc_id and text_key name."""
+    wanted = nodes.select("node", F.col("doc_id").alias("id"), "text_key")
+    found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")))
+    return found.select("node", "text").dropDuplicates(["node"])
+
+
+def _grouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows with their node's root; a node without links is its own."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def common_shingles(source: DataFrame) -> np.ndarray:
+    """Shingles that many texts have, by a look at some of the texts; the most common last.
+
+    They only decide in which order shingles are compared, not what is found.
+    """
+    some = source.where(F.pmod("key", F.lit(LOOKED_AT)) == 0).dropDuplicates(["key"])
+    uses = some.select(F.explode(F.arrow_udf(whole_sets, "array<long>")("text")).alias("shingle")).groupBy("shingle").count()
+    most = uses.where(F.col("count") > max(1, CROWD // LOOKED_AT // 2)).orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
+    return np.array([r.shingle for r in reversed(most)], dtype=np.uint64) << _DOC_BITS
+
+
+def shared_shingles(nodes: DataFrame) -> DataFrame:
+    """Leading shingles that several nodes have: node, n, place, shingle and uses."""
+    rows = nodes.select("node", "n", F.posexplode("leading").alias("place", "shingle"))
+    return stored(rows.join(rows.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle"))
+
+
+def _main_groups(rows: DataFrame) -> DataFrame:
+    """The group that has most of the nodes with each shingle."""
+    return rows.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+
+
+def pairs_apart(rows: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of nodes (a < b) in different groups that may be similar enough, by their leading shingles."""
+    percent, step = round(100 * similarity), math.log(SIZE_STEP)
+
+    def level(n: Column) -> Column:
+        return F.floor(F.log(n) / step).cast("int")
+
+    # a node of n shingles meets one of m only if both have the shingle among their first n - c + 1 and m - c + 1,
+    # where c is what they must have in common
+    least = F.greatest(F.ceil(F.exp(F.col("other") * step) - 1e-6), F.ceil(F.col("n") * percent / 100 - 1e-6))
+    levels = F.sequence(level(F.ceil(F.col("n") * percent / 100 - 1e-6)), level(F.floor(F.col("n") * 100 / percent + 1e-6)))
+    crowd = F.col("uses") > CROWD  # only there it pays to tell sizes apart before nodes meet
+    sized = rows.join(_main_groups(rows), "shingle").withColumn("own", F.when(crowd, level(F.col("n"))).otherwise(-1)).withColumn(
+        "other", F.explode(F.when(crowd, levels).otherwise(F.array(F.lit(-1))))).where(
+        percent * (F.col("n") + least) <= (100 + percent) * (F.col("n") - F.col("place")))
+    # of two groups at least one is not the main one
+    a = sized.where("root != main").select("shingle", "own", "other", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "root")])
+    b = sized.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "root")])
+    common = percent * (F.col("n_a") + F.col("n_b"))
+    met = a.join(b, ["shingle", "own", "other"]).where(
+        (F.col("root_a") != F.col("root_b")) & (common <= (100 + percent) * (F.col("n_a") - F.col("place_a")))
+        & (common <= (100 + percent) * (F.col("n_b") - F.col("place_b"))))
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def linked_nodes(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Root of every node that has links.  `docs` gives the text of a node by doc_id and text_key."""
     pairs = stored(candidates(nodes, similarity))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id", "text_key"), "node")
-    found = docs.join(wanted.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")))
-    texts = stored(found.select("node", "text").dropDuplicates(["node"]))
+    texts = stored(texts_of(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"), docs))
     # first each node's most similar neighbour, then only what would still join two groups
     top = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to"), "estimate"),
                                          F.struct(F.col("b").alias("node"), F.col("a").alias("to"), "estimate"))).alias("p")).select("p.*")
@@ -215,13 +321,25 @@ def linked_nodes(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFr
     apart = _rooted(pairs.join(tried, ["a", "b"], "left_anti"), roots).where("root_a != root_b")
     links = links.unionAll(stored(confirmed(apart.select("a", "b"), texts, similarity)))
     roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    hubs = degree.join(roots, "node").groupBy("root").agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("hub"))
-    apart = _rooted(pairs, roots).where("root_a != root_b")
-    to_hub = apart.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("root_b").alias("root")),
-                                            F.struct(F.col("b").alias("node"), F.col("root_a").alias("root")))).alias("p")).select("p.*").distinct()
-    to_hub = to_hub.join(hubs, "root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    more = stored(confirmed(to_hub, texts, similarity))
+
+    rows = shared_shingles(nodes)
+    sketched = stored(nodes.select("node", F.arrow_udf(sketches, "binary")("signature").alias("sketch")))
+
+    @F.arrow_udf("boolean")
+    def near(first: pa.Array, second: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint64).reshape(len(x), -1) for x in (first, second))
+        return pa.array(estimated(a, b) >= similarity - WIDE_MARGIN)
+
+    def linked(met: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            met = met.join(sketched.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+        met = stored(met.where(near("sketch_a", "sketch_b")).select("a", "b"))
+        if met.isEmpty():
+            return met
+        ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(confirmed(met, stored(texts_of(nodes.join(ends, "node", "left_semi"), docs)), similarity))
+
+    more = linked(pairs_apart(_grouped(rows, roots), similarity))
     return roots if more.isEmpty() else components(links.unionAll(more))
 
 
@@ -233,12 +351,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     or dropped together.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
-    made = F.arrow_udf(signatures, "n long, set_a long, set_b long, signature binary")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(source))  # at most COMMON numbers
+
+    @F.arrow_udf("n long, set_a long, set_b long, signature binary, leading array<long>")
+    def made(texts: pa.Array) -> pa.Array:
+        return signatures(texts, similarity, common.value)
+
     marked = stored(source.select("doc_id", F.col("key").alias("text_key"), made("text").alias("m")).select("doc_id", "text_key", "m.*"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
-    classes = marked.where("n > 0").groupBy("set_a", "set_b", "n").agg(first, F.min("signature").alias("signature"))
-    classes = stored(classes.select("set_a", "set_b", "n", "first.doc_id", "first.text_key", "signature", F.monotonically_increasing_id().alias("node")))
-    roots = linked_nodes(classes.select("node", "n", "signature", "doc_id", "text_key"), source, similarity)
+    classes = marked.where("n > 0").groupBy("set_a", "set_b", "n").agg(first, F.min("signature").alias("signature"), F.min("leading").alias("leading"))
+    classes = stored(classes.select("set_a", "set_b", "n", "first.doc_id", "first.text_key", "signature", "leading", F.monotonically_increasing_id().alias("node")))
+    roots = linked_nodes(classes.select("node", "n", "signature", "leading", "doc_id", "text_key"), source, similarity)
     rooted = classes.join(roots, "node", "left").select("set_a", "set_b", "doc_id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = stored(rooted.join(lowest, "root").select("set_a", "set_b", "component_id"))

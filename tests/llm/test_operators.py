@@ -161,6 +161,44 @@ def test_shards_are_even_and_slots_gapless_with_a_hot_text(spark):
         assert sorted(r.slot for r in out if r.shard == shard) == list(range(sum(r.shard == shard for r in out)))
 
 
+def _shingles(text):
+    w = text.split()
+    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+
+
+def _altered(rng, text, places):
+    words = text.split()
+    for i in places:
+        words[i] = f"w{rng.randrange(10**9)}"
+    return " ".join(words)
+
+
+def _all_pairs(rows):
+    """Lowest row that links lead to from each row, by comparing all pairs."""
+    sets, root = [_shingles(t) for t in rows], list(range(len(rows)))
+    linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    for _ in rows:
+        for i, j in linked:
+            root[i] = root[j] = min(root[i], root[j])
+    return dict(enumerate(root))
+
+
+def _components(spark, rows):
+    return {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(_frame(spark, rows)).collect()}
+
+
+def test_a_pair_in_a_crowd_below_the_limit_is_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 4)
+    rng = random.Random(6)
+    form = _text(rng, 200)
+    rows = [_altered(rng, form, rng.sample(range(5, 195, 10), 5)) for _ in range(150)]
+    rows += [_altered(rng, t, [100, 150]) for t in rows[:10]]
+    expected = _all_pairs(rows)
+    assert 100 < len(set(expected.values())) < len(rows)
+    assert _components(spark, rows) == expected
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = random.Random(4)
     base = [_text(rng, 120) for _ in range(12)]
