@@ -307,6 +307,12 @@ def pairs_apart(rows: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def hubs_of(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The most linked node of each group: root, hub."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    return degree.join(roots, "node").groupBy("root").agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("hub"))
+
+
 def linked_nodes(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Root of every node that has links.  `docs` gives the text of a node by doc_id and text_key."""
     pairs = stored(candidates(nodes, similarity))
@@ -339,6 +345,17 @@ def linked_nodes(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFr
         ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         return stored(confirmed(met, stored(texts_of(nodes.join(ends, "node", "left_semi"), docs)), similarity))
 
+    # variants of one text are close to it but not to each other: as long as groups grow, crowds are compared with their main group's hub
+    crowds = rows.where(F.col("uses") > CROWD)
+    while not crowds.isEmpty():
+        grouped = _grouped(crowds, roots)
+        to_hub = grouped.join(_main_groups(grouped), "shingle").where("root != main").select("node", F.col("main").alias("root")).distinct()
+        to_hub = to_hub.join(hubs_of(links, roots), "root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        more = linked(to_hub)
+        if more.isEmpty():
+            break
+        links = links.unionAll(more)
+        roots = components(links)
     more = linked(pairs_apart(_grouped(rows, roots), similarity))
     return roots if more.isEmpty() else components(links.unionAll(more))
 

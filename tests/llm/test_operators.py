@@ -199,6 +199,17 @@ def test_a_pair_in_a_crowd_below_the_limit_is_found(spark, monkeypatch):
     assert _components(spark, rows) == expected
 
 
+def test_all_variants_of_one_text_reach_its_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 2)
+    rng = random.Random(3)
+    one = _text(rng, 204)
+    rows = [one] + [_altered(rng, one, rng.sample(range(5, 200, 7), 3)) for _ in range(150)]
+    expected = _all_pairs(rows)
+    assert set(expected.values()) == {0}
+    assert _components(spark, rows) == expected
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = random.Random(4)
     base = [_text(rng, 120) for _ in range(12)]
