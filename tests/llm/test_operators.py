@@ -187,6 +187,18 @@ def _components(spark, rows):
     return {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(_frame(spark, rows)).collect()}
 
 
+def test_close_families_of_near_duplicates_are_one_group(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(12):  # pairs of families: about 0.97 alike within one, 0.88 across
+        one = _text(rng, 700)
+        for family in (one, _altered(rng, one, range(20, 620, 75))):
+            rows += [_altered(rng, family, [rng.randrange(640, 690)]) for _ in range(7)]
+    expected = _all_pairs(rows)
+    assert len(set(expected.values())) == 12
+    assert _components(spark, rows) == expected
+
+
 def test_a_pair_in_a_crowd_below_the_limit_is_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWD", 20)
     monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 4)
