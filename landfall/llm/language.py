@@ -159,18 +159,20 @@ def classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Learn every language of a labelled frame from a bounded sample of its passages.
 
-    The sample is drawn by hash, about three times what is used; rows without text or label are left out.
+    The sample is drawn by hash, about three times what is used; copies of a text count once, and rows
+    without text or label are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    rows = rows.withColumn("key", F.xxhash64("text"))
-    size = F.least(F.length("text"), F.lit(PASSAGE))
-    totals = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(size).alias("size")).collect() if r.size}
+    key = F.xxhash64("text")
+    begin = (F.lit(1) + F.pmod(key, F.greatest(F.length("text") - PASSAGE, F.lit(1)))).cast("int")
+    rows = rows.select("lang", key.alias("key"), F.length("text").alias("size"), F.substring("text", begin, F.lit(PASSAGE)).alias("passage"))
+    sizes = rows.groupBy("lang", "key").agg(F.least(F.min("size"), F.lit(PASSAGE)).alias("size"))
+    totals = {r.lang: r.size for r in sizes.groupBy("lang").agg(F.sum("size").alias("size")).collect() if r.size}
     if not totals:
         raise ValueError("no labelled text to learn from")
     share = F.create_map(*[F.lit(x) for name, n in totals.items() for x in (name, min(1.0, 3 * sample_bytes / n))])
-    begin = (F.lit(1) + F.pmod("key", F.greatest(F.length("text") - PASSAGE, F.lit(1)))).cast("int")
     drawn = (rows.where(F.pmod("key", F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
-             .select("lang", "key", F.substring("text", begin, F.lit(PASSAGE)).alias("passage")))
+             .groupBy("lang", "key").agg(F.min("passage").alias("passage")))
     samples: dict[str, dict[int, str]] = {}
     for r in drawn.collect():
         samples.setdefault(r.lang, {})[r.key] = r.passage

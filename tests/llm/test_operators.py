@@ -65,6 +65,14 @@ def test_languages_are_told_apart_on_held_out_text():
     assert all(0 <= g["score"] <= 1 for g in got)
 
 
+def test_copies_of_a_text_do_not_crowd_out_a_language(spark, monkeypatch):
+    learned = {}
+    monkeypatch.setattr(language, "build_model", lambda samples, size: learned.update(samples))
+    texts = [f"ka lo {i}" for i in range(200)] + ["mi tu"] * 20_000
+    language.learn_languages(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string"), sample_bytes=1_000)
+    assert all(t in learned["aa"] for t in set(texts))
+
+
 def test_phrases_match_a_plain_parse():
     sample, text = b"abracadabra", b"cadabrabrazabra"
     model = language.build_model({"x": sample.decode()}, 100)
