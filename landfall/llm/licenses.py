@@ -108,7 +108,7 @@ class Notices:
                 before = self._around(text, mark.start(), i + slack, -1)
                 after = self._around(text, mark.end(), len(ws) - i - 1 + slack, 1)
                 spans = [*before, mark.span(), *after]
-                key = (k, mark.start() if not before else before[0][0])
+                key = (k, spans[0][0], spans[-1][1])
                 if key in seen:
                     continue
                 seen.add(key)

@@ -131,6 +131,12 @@ def test_patience_alignment_finds_altered_and_repeated_notices(spark):
     assert licenses.longest_increasing([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
 
 
+def test_a_notice_after_another_mention_at_the_start_is_found(spark):
+    rows = ["Apache Kafka is licensed under the Apache License, Version 2.0", "MIT tools. Released under the MIT License"]
+    got = licenses.license_notices(_frame(spark, rows)).collect()
+    assert {(r.doc_id, r.license, r.coverage) for r in got} == {(0, "Apache-2.0", 1.0), (1, "MIT", 1.0)}
+
+
 def test_label_model_finds_the_unreliable_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.5
