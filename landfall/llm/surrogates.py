@@ -35,6 +35,9 @@ PATTERNS = {
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "account": r"(?<![\w])\d{4}(?:[ -]?\d{4}){2,3}[ -]?\d{0,7}(?![\w])|(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
+    "national": r"(?<![\w+.,/-])0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}(?!\w)"
+                r"|(?<![\w+.,/-])\(?0[1-9]\d{1,4}\)?[ /-](?:\d{5,8}|\d{2,4}(?: \d{2,4}){1,3})(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z0-9]{1,3})?)(?!\w)",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)",
     "name": r"(?<!\w)(?:" + "|".join(t for g in TITLES.values() for t in g) + rf")\.? {_NAME}(?: {_NAME}){{0,2}}",
 }
@@ -48,15 +51,17 @@ def found_in(text: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """Which kind of value a found string is."""
+    national = value.rlike("^0[1-9]") & ~value.rlike(f"^(?:{PATTERNS['account']})$")
     return (F.when(value.contains("@"), "email").when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "secret")
-            .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike(r"^\p{L}"), "name")
-            .when(value.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$"), "phone").otherwise("account"))
+            .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike(r"^[A-Z]{2}\d{2}"), "iban").when(value.rlike(r"^\p{L}"), "name")
+            .when(value.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$") | national, "phone").otherwise("account"))
 
 
 def normalised(value: Column) -> Column:
     """The form that all spellings of a value share."""
     kind = kind_of(value)
-    return F.when(kind.isin("phone", "account"), F.regexp_replace(value, r"[^+\d]", "")).when(kind == "name", value).otherwise(F.lower(value))
+    return F.when(kind.isin("phone", "account"), F.regexp_replace(value, r"[^+\d]", "")).when(
+        kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).when(kind == "name", value).otherwise(F.lower(value))
 
 
 def _digits(hashed: Column) -> Column:
@@ -102,16 +107,17 @@ def surrogate(value: Column, secret: str, draw: Column) -> Column:
     digits = _digits(F.concat(h, F.sha2(h, 256)))
     number = F.when(norm.startswith("+"), F.concat(F.substring(norm, 1, 2), F.substring(digits, F.lit(1), F.length(norm) - 2))).otherwise(
         F.substring(digits, F.lit(1), F.length(norm)))  # a country code keeps its first digit
-    return (F.when(kind == "email", mail).when(kind == "ip", address).when(kind == "secret", F.substring(h, F.lit(1), F.length(norm)))
+    iban = F.array_join(F.transform(F.split(norm, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, i + 1, F.lit(1))).otherwise(c)), "")
+    return (F.when(kind == "email", mail).when(kind == "iban", iban).when(kind == "ip", address).when(kind == "secret", F.substring(h, F.lit(1), F.length(norm)))
             .when(kind == "name", _name(norm, secret, draw)).otherwise(number))
 
 
 def _laid_out(value: Column, made: Column) -> Column:
     """A number's digits in the places of the original's."""
-    digits = F.replace(made, F.lit("+"), F.lit(""))
+    digits = F.regexp_replace(made, r"\D", "")
     chars = F.transform(F.split(value, ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substring(digits, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
-    return F.when(kind_of(value).isin("phone", "account"), F.array_join(chars, "")).otherwise(made)
+    return F.when(kind_of(value).isin("phone", "account", "iban"), F.array_join(chars, "")).otherwise(made)
 
 
 def redrawn(values: DataFrame, secret: str) -> DataFrame:

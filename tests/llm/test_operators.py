@@ -280,3 +280,14 @@ def test_surrogates_keep_format_identity_and_all_other_text(spark):
     assert (out[2], out[3], out[5]) == (None, "", rows[5]) and "Schmidt" not in out[4]
     assert out[4].split()[2] == out[4].split()[5]
     assert len(set(out[6].split(" and "))) == 2 and not set(out[6].split(" and ")) & {"10.1.2.3", "10.1.2.4"}
+
+
+def test_national_numbers_and_ibans_are_replaced(spark):
+    # made-up numbers
+    private = ["06 12 34 56 78", "030 12345678", "(030) 12345678", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
+    plain = ["01.02.2024", "0.12345678", "in 2024 12345 of 000123", "AB12 seats", "05-12-2023 10:30"]
+    out = [r.text for r in surrogates.with_surrogates(_frame(spark, [f"x {t}, y" for t in private + plain]), "made-up secret").orderBy("doc_id").collect()]
+    for text, got in zip(private, out):
+        assert text not in got and re.sub(r"\d", "0", got) == re.sub(r"\d", "0", f"x {text}, y")
+    assert re.sub(r"\D", "", out[1]) == re.sub(r"\D", "", out[2]) and re.sub(r"\D", "", out[3]) == re.sub(r"\D", "", out[4])
+    assert out[5:] == [f"x {t}, y" for t in plain]
