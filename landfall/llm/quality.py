@@ -19,7 +19,7 @@ from landfall.llm import repetition
 from landfall.llm import text as T
 from landfall.llm.frames import with_fields
 
-#: Documents that the scorer is trained on at most.
+#: Different texts that the scorer is trained on, about.
 TRAINING_ROWS = 4_000
 BITS = 16
 EPOCHS = 10
@@ -131,8 +131,9 @@ def score_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAI
         return docs.select("*", F.lit(0.0).alias("weak_label"), F.lit(0.0).alias("quality"), F.lit(False).alias("kept"))
     counts = np.array([r["count"] for r in patterns], dtype=float)
     model = estimate_votes(np.array([r.votes for r in patterns], dtype=np.int8), counts)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < training_rows / counts.sum() * 1_000_003
-    sample = sorted({r.text for r in filled.where(draw).limit(2 * training_rows).collect()})  # the limit only guards against one text's copies
+    texts = filled.select(F.xxhash64("text")).distinct().count()  # copies change neither the rate nor the sample
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < training_rows / texts * 1_000_003
+    sample = sorted(r.text for r in filled.where(draw).distinct().collect())
     known = np.concatenate([model.posterior(votes(measures(s))) for s in T.slices(pa.array(sample, pa.string()))]) if sample else np.empty(0)
     shared = docs.sparkSession.sparkContext.broadcast((model, train(sample, known)))
 

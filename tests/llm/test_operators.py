@@ -137,6 +137,13 @@ def test_a_notice_after_another_mention_at_the_start_is_found(spark):
     assert {(r.doc_id, r.license, r.coverage) for r in got} == {(0, "Apache-2.0", 1.0), (1, "MIT", 1.0)}
 
 
+def test_the_scorer_learns_from_different_texts(spark, monkeypatch):
+    seen, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda texts, likely: seen.extend(texts) or train(texts, likely))
+    quality.score_quality(_frame(spark, ["ba " * 9] * 5000 + [f"text {i}" for i in range(100)]), training_rows=100)
+    assert len(seen) == len(set(seen)) > 90
+
+
 def test_label_model_finds_the_unreliable_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.5
