@@ -35,7 +35,7 @@ TEMPLATES = {
         "to deal in the Software without restriction"],
 }
 COVERAGE = 0.8
-#: Words of a template that mark a place, and words that mark none because they are in any text.
+#: Words of a template that mark a place, at least, and words that mark none because they are in any text.
 MARKERS = 3
 COMMON = frozenset("a an and any are as by can copy for free in is it later license licensed of or person released the this to under use version with without work you".split())
 _WORD = re.compile(r"[^\W_]+")
@@ -93,8 +93,13 @@ class Notices:
         self.markers: dict[str, list[tuple[int, int]]] = {}
         for k, (_, ws) in enumerate(self.words):
             telling = sorted({w for w in ws if w not in COMMON and not w.isdigit()} or set(ws), key=lambda w: (uses[w], -len(w), w))
-            for w in telling[:MARKERS]:
-                self.markers.setdefault(w, []).extend((k, i) for i, x in enumerate(ws) if x == w)
+            missing, places = int((1 - coverage) * len(ws) + 1e-9), 0
+            for rank, w in enumerate(telling):
+                if rank >= MARKERS and places > missing:  # a notice that is covered enough holds one of these places
+                    break
+                at = [(k, i) for i, x in enumerate(ws) if x == w]
+                self.markers.setdefault(w, []).extend(at)
+                places += len(at)
         # cheap first look for any marker as a whole word
         self.look = re.compile(r"(?i)(?<![^\W_])(?:" + "|".join(map(re.escape, sorted(self.markers))) + r")(?![^\W_])")
 

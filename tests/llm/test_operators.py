@@ -144,6 +144,13 @@ def test_the_scorer_learns_from_different_texts(spark, monkeypatch):
     assert len(seen) == len(set(seen)) > 90
 
 
+def test_a_notice_without_its_most_telling_words_is_found(spark):
+    notice = licenses.TEMPLATES["BSD-3-Clause"][0]
+    for old, new in (("Redistribution", "Redistributions"), ("modification", "modifications"), ("conditions", "condition")):
+        notice = notice.replace(old, new)
+    assert [r.license for r in licenses.license_notices(_frame(spark, [notice])).collect()] == ["BSD-3-Clause"]
+
+
 def test_label_model_finds_the_unreliable_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.5
