@@ -42,6 +42,7 @@ class LoadConfig:
     lineage:         store each row's file id in the target, so that a restarted run skips
                      files whose rows were written but not yet logged.
     use_log:         ``False`` ignores the load log when choosing files (a backfill).
+    keep_versions:   how many versions of a latest-wins table stay readable; ``None`` keeps all.
     landed_before:   only files whose modification time is at or before this moment are seen.
     """
 
@@ -59,6 +60,7 @@ class LoadConfig:
     use_log: bool = True
     landed_before: _dt.datetime | None = None
     max_text_length: int = 10000
+    keep_versions: int | None = None
 
     def spec(self, table: str) -> TableSpec:
         return self.tables.get(table, TableSpec())

@@ -20,25 +20,12 @@ from landfall.config import LoadConfig
 from landfall.functions.types import target_type
 from landfall.operators import manifest as M
 from landfall.operators import schemas as S
-from landfall.sources.discovery import discover_files, discovered
+from landfall.sources.catalog import Folders
+from landfall.sources.discovery import discover_files, discovered, normalize_root
 from landfall.sources.footers import read_footers
 from landfall.sources.scan import long_values, stage
 
 
-def stable(df: DataFrame, target_location: str) -> DataFrame:
-    """Materialise a reused plan and cut its lineage.
-
-    The rows are written once as Parquet, under the session's checkpoint folder or else beside the
-    targets, and read back: a lost executor re-reads files instead of recomputing from a listing or a
-    log that has moved on.
-    """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or target_location
-    path = f"{folder.rstrip('/')}/landfall-frames/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 class Landing:
     """Views of the tree at ``config.root`` under ``config``.
 
@@ -54,6 +41,26 @@ class Landing:
         self.config = config
         self.log = log if config.use_log else None
         self.only = only
+        self._frames: list[str] = []
+
+    def stable(self, df: DataFrame) -> DataFrame:
+        """Materialise a reused plan and cut its lineage.
+
+        The rows are written once as Parquet, under the session's checkpoint folder or else beside the
+        targets, and read back: a lost executor re-reads files instead of recomputing from a listing or a
+        log that has moved on.
+        """
+        folder = (self.spark.conf.get("spark.checkpoint.dir", None) or self.spark.sparkContext.getCheckpointDir()
+                  or normalize_root(self.config.target_location))
+        path = f"{folder.rstrip('/')}/landfall-frames/{uuid.uuid4().hex}"
+        self._frames.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def release(self) -> None:
+        """Delete what `stable` wrote for this landing; its views can no longer be computed then."""
+        while self._frames:
+            Folders(self.spark).delete(self._frames.pop())
 
     # -- files -----------------------------------------------------------------------------
 
@@ -70,7 +77,7 @@ class Landing:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return stable(M.path_facts(self.files, self.allow, self.config.schema_suffix), self.config.target_location)
+        return self.stable(M.path_facts(self.files, self.allow, self.config.schema_suffix))
 
     @cached_property
     def path_ok(self) -> DataFrame:
@@ -84,17 +91,17 @@ class Landing:
 
     @cached_property
     def candidate_footers(self) -> DataFrame:
-        return stable(read_footers(self.candidates, self.config.root), self.config.target_location)
+        return self.stable(read_footers(self.candidates, self.config.root))
 
     @cached_property
     def selected(self) -> DataFrame:
         """Kept columns of the pending files."""
-        return stable(S.select_columns(self.candidate_footers, self.candidates, self.allow), self.config.target_location)
+        return self.stable(S.select_columns(self.candidate_footers, self.candidates, self.allow))
 
     @cached_property
     def pending(self) -> DataFrame:
         kept = self.selected.select("file_path").distinct()
-        return stable(M.with_load_order(self.candidates.join(kept, "file_path", "left_semi")), self.config.target_location)
+        return self.stable(M.with_load_order(self.candidates.join(kept, "file_path", "left_semi")))
 
     @cached_property
     def candidate_refusals(self) -> DataFrame:
@@ -107,10 +114,13 @@ class Landing:
 
     # -- whole-tree validation (reads the footers of every path-valid file) ----------------
 
+    @cached_property
+    def path_ok_footers(self) -> DataFrame:
+        return self.stable(read_footers(self.path_ok, self.config.root))
+
     @cached_property
     def path_ok_kept(self) -> DataFrame:
-        footers = read_footers(self.path_ok, self.config.root)
-        return stable(S.select_columns(footers, self.path_ok, self.allow), self.config.target_location)
+        return self.stable(S.select_columns(self.path_ok_footers, self.path_ok, self.allow))
 
     @cached_property
     def invalid(self) -> DataFrame:
@@ -174,9 +184,12 @@ class Landing:
         return T.StructType(fields)
 
     def raw_stage(self, dest_table: str, target: T.StructType | None = None,
-                  dest_schema: str | None = None) -> DataFrame:
-        """All rows of the table's pending files, typed to ``target``; nothing quarantined."""
+                  dest_schema: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """All rows of the table's pending files, or of those named in ``only``, typed to ``target``;
+        nothing quarantined."""
         files = self.table_files(dest_table, dest_schema)
+        if only is not None:
+            files = files.join(only, "file_path", "left_semi")
         target = target or self.target_schema(dest_table, dest_schema)
         selected = self.selected.join(files.select("file_path"), "file_path", "left_semi")
         return stage(self.spark, self.config.root, selected, files, target, self.config.schema_suffix)
@@ -214,7 +227,7 @@ class Landing:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return stable(out, self.config.target_location)
+        return self.stable(out)
 
     @cached_property
     def loadable(self) -> DataFrame:
@@ -240,3 +253,9 @@ class Landing:
         counts = self.candidate_footers.groupBy("file_path").agg(F.max("num_rows").alias("n_rows"))
         return self.loadable.join(counts, "file_path").select(
             "file_path", "DEST_SCHEMA", "DEST_TABLE", F.col("n_rows").cast("long").alias("n_rows"))
+
+    @cached_property
+    def destination_rows(self) -> dict[tuple[str, str], int]:
+        """Rows to load per destination with a loadable file (a handful of names)."""
+        per = self.row_counts.groupBy("DEST_SCHEMA", "DEST_TABLE").agg(F.sum("n_rows").alias("n"))
+        return {(r["DEST_SCHEMA"], r["DEST_TABLE"]): r["n"] for r in per.collect()}

@@ -8,7 +8,7 @@ Restart safety: a table's write takes effect as a whole or not at all, every tar
 id of the file it came from (``LOAD_FILE_ID``), and log rows are written only after the write.  After
 a stop between the two the files are still pending.  An insert-only load then skips files that are in
 the target already.  A latest-wins load merges all keyed rows again, which gives the same table, and
-skips only the null-key rows that it holds.
+skips only the null-key rows that it holds.  Only what a stopped run left is read for this, not the table.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from landfall.config import INSERT, UPSERT, LoadConfig
 from landfall.functions.paths import file_id
 from landfall.operators import merge as G
+from landfall.operators import schemas as S
 from landfall.plans.landing import Landing
 from landfall.sources import catalog as C
 from landfall.sources import load_log as L
@@ -39,6 +40,7 @@ class TableOutcome:
     dest_table: str
     created: bool
     seconds: float
+    replaced: str | None = None  # where the version lies that this run's version follows
 
 
 @dataclass
@@ -50,6 +52,10 @@ class LoadResult:
     landing: Landing
     log_name: str
 
+    def release(self) -> None:
+        """Delete the run's intermediate results; its frames can no longer be computed then."""
+        self.landing.release()
+
 
 def _now() -> _dt.datetime:
     return _dt.datetime.now()
@@ -69,43 +75,28 @@ def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_na
     spec = config.spec(dest_table)
     definition = landing.target_schema(dest_table, dest_schema)
     created = C.register_or_create(spark, config.target_location, config.namespace, dest_schema, dest_table,
-                                   _with_lineage(definition, config.lineage))
+                                   _with_lineage(definition, config.lineage), config.as_of)
     name = C.qualified(config.namespace, dest_schema, dest_table)
     table = spark.table(name)
     has_lineage = LINEAGE_COLUMN in table.columns
-    table = table.select(*[F.col(f"`{c}`") for c in C.data_columns(spark, name)])
     fields = [f for f in table.schema.fields if f.name != LINEAGE_COLUMN]
     key = list(spec.key) if spec.key else [fields[0].name]
     data_cols = [f.name for f in fields]
-
-    staged = landing.staged(dest_table, T.StructType(fields), dest_schema)
     files = landing.loadable.where((F.col("DEST_SCHEMA") == dest_schema) & (F.col("DEST_TABLE") == dest_table))
-    if has_lineage and not created:
+    written = replaced = None
+    if landing.destination_rows[dest_schema, dest_table]:
+        staged = landing.staged(dest_table, T.StructType(fields), dest_schema)
         # Files whose rows reached the target in a run that stopped before logging them.
-        if spec.mode == UPSERT:
+        held = None if created or not has_lineage else C.unlogged_rows(spark, name) if config.use_log else table
+        if held is not None and spec.mode == UPSERT:
             staged, unkeyed = G.split_null_keys(staged, key)
-            applied = G.split_null_keys(table, key)[1].select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
+            applied = G.split_null_keys(held, key)[1].select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct()
             staged = staged.unionByName(unkeyed.join(applied, "file_id", "left_anti"))
-        else:
-            staged = staged.join(table.select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct(), "file_id", "left_anti")
-
-    lineage = [F.col("file_id").alias(LINEAGE_COLUMN)] if has_lineage else []
-    if spec.mode == INSERT:
-        existing = None if created else table.select(*key)
-        new_rows = G.insert_only(staged, key, existing)
-        C.append(new_rows.select(*[F.col(f"`{c}`") for c in data_cols], *lineage),
-                 config.target_location, config.namespace, dest_schema, dest_table)
-    elif spec.mode == UPSERT:
-        rows = staged.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in data_cols], *lineage)
-        if created:
-            new_table = G.upsert(rows, key)
-        else:
-            old = table.select(F.lit(None).cast("date").alias("vintage"), F.lit(None).cast("string").alias("file_path"),
-                               F.lit(None).cast("bigint").alias("row_index"), *[F.col(f"`{c}`") for c in table.columns])
-            new_table = G.upsert(rows, key, old)
-        C.replace(new_table.drop(*ORDER_COLUMNS), config.target_location, config.namespace, dest_schema, dest_table)
-    else:
-        raise ValueError(f"unknown merge mode {spec.mode!r}")
+        elif held is not None:
+            staged = staged.join(held.select(F.col(LINEAGE_COLUMN).alias("file_id")).distinct(), "file_id", "left_anti")
+        if spec.mode == UPSERT and not created:
+            replaced = C.location(spark, name)
+        written = _merge(config, staged, table, key, data_cols, has_lineage, created, dest_schema, dest_table)
     if after_write is not None:
         after_write(dest_schema, dest_table)
 
@@ -122,13 +113,51 @@ def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_na
     )
     # Written only after the table's write has committed.
     L.append_log(log_rows, log_name)
-    return TableOutcome(dest_schema, dest_table, created, seconds)
+    if written is not None:
+        C.mark_logged(spark, written)
+        if config.keep_versions is not None:
+            C.expire_versions(spark, config.target_location, config.namespace, dest_schema, dest_table, config.keep_versions)
+    return TableOutcome(dest_schema, dest_table, created, seconds, replaced)
+
+
+def _merge(config: LoadConfig, staged: DataFrame, table: DataFrame, key: list[str], data_cols: list[str],
+           has_lineage: bool, created: bool, dest_schema: str, dest_table: str) -> str:
+    """Merge staged rows into a destination as its settings say; returns the folder of the written rows."""
+    lineage = [F.col("file_id").alias(LINEAGE_COLUMN)] if has_lineage else []
+    mode = config.spec(dest_table).mode
+    if mode == INSERT:
+        new_rows = G.insert_only(staged, key, None if created else table.select(*key))
+        return C.append(new_rows.select(*[F.col(f"`{c}`") for c in data_cols], *lineage),
+                        C.qualified(config.namespace, dest_schema, dest_table))
+    if mode != UPSERT:
+        raise ValueError(f"unknown merge mode {mode!r}")
+    rows = staged.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in data_cols], *lineage)
+    old = None if created else table.select(
+        F.lit(None).cast("date").alias("vintage"), F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("bigint").alias("row_index"), *[F.col(f"`{c}`") for c in table.columns])
+    return C.replace(G.upsert(rows, key, old).drop(*ORDER_COLUMNS), config.target_location, config.namespace,
+                     dest_schema, dest_table, config.as_of)
 
 
 def destinations(landing: Landing) -> list[tuple[str, str]]:
     """Destinations with at least one loadable pending file (a handful of names)."""
-    rows = landing.loadable.select("DEST_SCHEMA", "DEST_TABLE").distinct().orderBy("DEST_SCHEMA", "DEST_TABLE")
-    return [(r[0], r[1]) for r in rows.collect()]
+    return sorted(landing.destination_rows)
+
+
+def provision_tables(landing: Landing) -> DataFrame:
+    """Create every missing destination, empty, with exactly the columns of its definition.
+
+    One row per column of each created table, as read back from the catalog, with the declared type of its
+    definition.  Existing tables are left alone and give no rows.
+    """
+    spark, config = landing.spark, landing.config
+    made = []
+    for s, t in destinations(landing):
+        if C.register_or_create(spark, config.target_location, config.namespace, s, t, landing.target_schema(t, s, presets=False), config.as_of):
+            made += [(s, t, i, c) for i, c in enumerate(spark.table(C.qualified(config.namespace, s, t)).columns, 1)]
+    created = spark.createDataFrame(made, "DEST_SCHEMA string, DEST_TABLE string, ordinal int, column_name string")
+    declared = S.definition_columns(landing.selected, landing.pending).select("DEST_SCHEMA", "DEST_TABLE", "column_name", "declared_type")
+    return created.join(declared, ["DEST_SCHEMA", "DEST_TABLE", "column_name"], "left").select(*created.columns, "declared_type")
 
 
 def incremental_load(spark: SparkSession, config: LoadConfig,
@@ -146,8 +175,9 @@ def incremental_load(spark: SparkSession, config: LoadConfig,
     log = L.read_log(spark, log_name)
     landing = Landing(spark, config, log)
     outcomes = [load_destination(landing, s, t, log_name, after_write) for s, t in destinations(landing)]
-    log_rows = L.read_log(spark, log_name).where(F.col("IMPORT_TIME").between(  # later runs' rows are not this run's
-        F.lit(run_start).cast("timestamp_ntz"), F.lit(_now()).cast("timestamp_ntz")))
+    files = landing.loadable.select(F.col("file_path").alias("FILE_PATH"))
+    log_rows = L.read_log(spark, log_name).where(F.col("IMPORT_TIME") >= F.lit(run_start).cast("timestamp_ntz")).join(
+        files, "FILE_PATH", "left_semi").select(*L.LOG_COLUMNS)
     return LoadResult(log_rows, landing.candidate_refusals, landing.quarantine, outcomes, landing, log_name)
 
 
@@ -155,7 +185,7 @@ def loaded_table(spark: SparkSession, config: LoadConfig, dest_schema: str, dest
                  columns: list[str] | None = None) -> DataFrame:
     """A destination table with ``DEST_SCHEMA`` as a column and the lineage column dropped."""
     df = spark.table(C.qualified(config.namespace, dest_schema, dest_table))
-    cols = columns or [c for c in df.columns if c not in (LINEAGE_COLUMN, C.RUN_COLUMN)]
+    cols = columns or [c for c in df.columns if c != LINEAGE_COLUMN]
     return df.select(F.lit(dest_schema).alias("DEST_SCHEMA"), *[F.col(f"`{c}`") for c in cols])
 
 

@@ -141,10 +141,9 @@ def test_stop_while_publishing_loses_and_repeats_nothing(spark, tree, workdir, m
     cfg = _config(tree, os.path.join(workdir, "t"))
     write = LD.C.append
 
-    def half(df, target_location, namespace, dest_schema, dest_table):
-        # A made-up stop: some rows lie in a run folder that was never completed.
-        folder = os.path.join(workdir, "t", f"{namespace}{dest_schema}", dest_table, "v000001", "LOAD_RUN=stopped")
-        df.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    def half(df, name):
+        # A made-up stop: some rows lie in a folder that was never completed.
+        df.limit(2).write.parquet(f"{LD.C.location(spark, name)}/_rows-stopped")
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(LD.C, "append", half)
@@ -159,7 +158,7 @@ def test_stop_while_publishing_loses_and_repeats_nothing(spark, tree, workdir, m
     # A new session finds the same rows from the folders alone.
     spark.sql(f"DROP TABLE {LD.C.qualified(cfg.namespace, 'RETAIL', 'SALES')}")
     assert LD.incremental_load(spark, cfg).log_rows.count() == 0
-    LD.C.register_or_create(spark, cfg.target_location, cfg.namespace, "RETAIL", "SALES", None)
+    LD.C.register_or_create(spark, cfg.target_location, cfg.namespace, "RETAIL", "SALES", None, cfg.as_of)
     assert LD.loaded_table(spark, cfg, "RETAIL", "SALES").count() == 6
 
 
