@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 INSERT = "insert"
 UPSERT = "upsert"
@@ -64,3 +64,7 @@ class LoadConfig:
 
     def spec(self, table: str) -> TableSpec:
         return self.tables.get(table, TableSpec())
+
+    def everything(self) -> LoadConfig:
+        """The same settings, but with files of every vintage, whether logged or not."""
+        return replace(self, days_back=None, use_log=False)

@@ -151,10 +151,11 @@ def _norm_text(c: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.col(c), r"(?U)\s+", " ")))
 
 
-def article_history(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A version history of every article: one row per real change across vintages.
+def article_history(staged: DataFrame, columns: Sequence[str], day: str = "vintage") -> DataFrame:
+    """A version history of every article: one row per real change from day to day.
 
-    ``columns`` are the compared columns other than ``ARTICLE_ID``.
+    ``columns`` are the compared columns other than ``ARTICLE_ID``.  ``day`` is the column that dates the
+    changes: the delivery's own date, or the date of the run that loaded it.
 
     A day's state is its last row; a new version starts when the state differs from the
     previous day's state (names compared after normalising white space and case).  The
@@ -162,16 +163,16 @@ def article_history(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     rows = staged.where(F.col("ARTICLE_ID").isNotNull())
     vals = F.struct(*[F.col(f"`{c}`") for c in columns])
-    state = rows.groupBy("DEST_SCHEMA", "ARTICLE_ID", "vintage").agg(
-        F.max_by(vals, F.struct("file_path", "row_index")).alias("s"))
+    state = rows.groupBy("DEST_SCHEMA", "ARTICLE_ID", F.col(day).alias("day")).agg(
+        F.max_by(vals, F.struct("vintage", "file_path", "row_index")).alias("s"))
     cmp_cols = [(_norm_text(f"s.{c}") if c in ("DESCRIPTION", "PRODUCT_GROUP_DESC") else F.col(f"s.`{c}`")).alias(c)
                 for c in columns]
-    state = state.select("DEST_SCHEMA", "ARTICLE_ID", "vintage", "s", F.struct(*cmp_cols).alias("cmp"))
-    w = Window.partitionBy("DEST_SCHEMA", "ARTICLE_ID").orderBy("vintage")
+    state = state.select("DEST_SCHEMA", "ARTICLE_ID", "day", "s", F.struct(*cmp_cols).alias("cmp"))
+    w = Window.partitionBy("DEST_SCHEMA", "ARTICLE_ID").orderBy("day")
     prev = F.lag("cmp").over(w)
     changed = state.select("*", (prev.isNull() | ~prev.eqNullSafe(F.col("cmp"))).alias("new"))
     starts = changed.where("new")
-    nxt = F.lead("vintage").over(Window.partitionBy("DEST_SCHEMA", "ARTICLE_ID").orderBy("vintage"))
+    nxt = F.lead("day").over(Window.partitionBy("DEST_SCHEMA", "ARTICLE_ID").orderBy("day"))
     return starts.select(
-        "DEST_SCHEMA", "ARTICLE_ID", F.col("vintage").alias("valid_from"), nxt.alias("valid_to"),
+        "DEST_SCHEMA", "ARTICLE_ID", F.col("day").alias("valid_from"), nxt.alias("valid_to"),
         *[F.col(f"s.`{c}`").alias(c) for c in columns])

@@ -97,3 +97,21 @@ def upsert(staged: DataFrame, key: Sequence[str], target: DataFrame | None = Non
     cols = target.columns
     kept_old = target.join(latest.select(*group, *key), [*group, *key], "left_anti")
     return kept_old.select(*cols).unionByName(latest.select(*cols)).unionByName(null_keyed.select(*cols))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``after`` whose key ``before`` lacks (`insert`) or holds with other values (`update`).
+
+    Both have the same columns and at most one row per key; rows with a null key are passed over, and nulls count
+    as equal.  Output: the key, ``change``, ``changed_columns`` (in alphabetical order; empty for inserts), and the
+    other columns as the structs ``before`` (null for inserts) and ``after``.
+    """
+    values = sorted(c for c in after.columns if c not in key)
+    whole = lambda df, name: split_null_keys(df, key)[0].select(*key, F.struct(*[F.col(f"`{c}`") for c in values]).alias(name))
+    pairs = whole(after, "after").join(whole(before, "before"), list(key), "left")
+    differ = F.array_compact(F.array(*[F.when(~F.col("before")[c].eqNullSafe(F.col("after")[c]), F.lit(c)) for c in values]))
+    is_new = F.col("before").isNull()
+    return pairs.select(
+        *key, F.when(is_new, "insert").otherwise("update").alias("change"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(differ).alias("changed_columns"), "before", "after",
+    ).where((F.col("change") == "insert") | (F.size("changed_columns") > 0))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators import manifest as M
@@ -164,19 +164,16 @@ def vintage_coverage(landing: Landing, log: DataFrame) -> DataFrame:
                       (F.col("n_files") - F.col("n_logged")).alias("n_missing"), in_window.alias("in_window"))
 
 
-def catch_up_schedule(landing: Landing, log: DataFrame | None, first_run: _dt.date, last_run: _dt.date,
-                      run_time: _dt.time, days_back: int | None,
-                      quarantined: DataFrame | None = None) -> DataFrame:
-    """Which nightly run loads each file, for runs at ``run_time`` on each day of a range.
+def loading_runs(landing: Landing, log: DataFrame | None, first_run: _dt.date, last_run: _dt.date,
+                 run_time: _dt.time, days_back: int | None, quarantined: DataFrame | None = None) -> DataFrame:
+    """Which nightly run loads each file (``file_path``, ``run_date``), for runs at ``run_time`` on each day of a range.
 
     Run D sees files landed at or before D ``run_time`` and keeps vintages on or after
     D minus ``days_back``.  A file is loaded by the first run that sees it while its
     vintage is still inside that run's window, unless the log already holds it or it is
     quarantined (which no later run changes).  So the run of each file follows from its
-    landing time and vintage alone: one plan, no loop over runs.  Output: one row per run
-    with ``n_files`` and ``n_rows`` (the rows its log records).
+    landing time and vintage alone: one plan, no loop over runs.
     """
-    spark = landing.spark
     files = landing.valid
     if log is not None:
         files = files.join(log.select(F.col("FILE_PATH").alias("file_path")), "file_path", "left_anti")
@@ -188,8 +185,19 @@ def catch_up_schedule(landing: Landing, log: DataFrame | None, first_run: _dt.da
     first_seen = F.date_add(F.to_date(shifted - F.expr("INTERVAL 1 MICROSECOND")), 1)
     run = F.greatest(first_seen, F.lit(first_run))
     last_ok = F.date_add(F.col("vintage"), days_back) if days_back is not None else F.lit(last_run)
-    planned = files.select("file_path", run.alias("run_date"), last_ok.alias("last_ok")).where(
-        (F.col("run_date") <= F.col("last_ok")) & (F.col("run_date") <= F.lit(last_run)))
+    return files.select("file_path", run.alias("run_date"), last_ok.alias("last_ok")).where(
+        (F.col("run_date") <= F.col("last_ok")) & (F.col("run_date") <= F.lit(last_run))).drop("last_ok")
+
+
+def catch_up_schedule(landing: Landing, log: DataFrame | None, first_run: _dt.date, last_run: _dt.date,
+                      run_time: _dt.time, days_back: int | None,
+                      quarantined: DataFrame | None = None) -> DataFrame:
+    """Files and rows that each nightly run of a range loads; see `loading_runs`.
+
+    Output: one row per run with ``n_files`` and ``n_rows`` (the rows its log records).
+    """
+    spark = landing.spark
+    planned = loading_runs(landing, log, first_run, last_run, run_time, days_back, quarantined)
     counts = FT.row_counts(FT.read_footers(planned.select("file_path"), landing.config.root))
     per_run = planned.join(counts, "file_path").groupBy("run_date").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").cast("long").alias("n_rows"))
@@ -202,3 +210,22 @@ def catch_up_schedule(landing: Landing, log: DataFrame | None, first_run: _dt.da
 
 def suffix_routes(landing: Landing) -> DataFrame:
     return route_files(landing).select("file_path", "DEST_SCHEMA", "PARENT_DIRECTORY", "DEST_TABLE")
+
+
+def unusual_deliveries(landing: Landing, before: int = 10) -> DataFrame:
+    """Deliveries with less than half or more than twice the rows that are usual for their destination.
+
+    A delivery is all valid files of a destination under one dated directory, any prefix included.  Usual is the
+    median of the ``before`` deliveries just before it, in order of vintage and directory.  The window sorts one row
+    per delivery.
+    """
+    counts = FT.row_counts(landing.path_ok_footers)
+    folder = F.regexp_replace("file_path", "(/[^/]*){3}$", "")
+    deliveries = landing.valid.join(counts, "file_path").groupBy("DEST_SCHEMA", "DEST_TABLE", folder.alias("dated_dir"), "vintage").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows"))
+    earlier = Window.partitionBy("DEST_SCHEMA", "DEST_TABLE").orderBy("vintage", "dated_dir").rowsBetween(-before, -1)
+    rows = F.sort_array(F.collect_list("n_rows").over(earlier))
+    n = F.size("earlier")
+    middle = (F.get("earlier", F.floor((n - 1) / 2).cast("int")) + F.get("earlier", F.floor(n / 2).cast("int"))) / F.lit(2.0)
+    sized = deliveries.withColumn("earlier", rows).withColumn("usual_rows", middle.cast("double")).drop("earlier")
+    return sized.where((F.col("n_rows") * 2 < F.col("usual_rows")) | (F.col("n_rows") > F.col("usual_rows") * 2))
