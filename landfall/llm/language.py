@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import text as T
-from landfall.llm.frames import with_fields
+from landfall.llm.frames import quoted, with_fields
 
 #: Bytes of sample text that each language is learned from, taken from passages of PASSAGE characters.
 SAMPLE_BYTES = 30_000
@@ -87,14 +87,17 @@ def automaton(sample: bytes) -> list[dict[int, int]]:
 
 
 def build_model(samples: dict[str, str], sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
-    """Learn one automaton for each language from its sample text, cut to the given size."""
+    """Learn one automaton for each language from its sample text, cut to the given size.
+
+    Without a sample that holds a letter, the model knows no language.
+    """
     cleaned = {}
     for language, sample in sorted(samples.items()):
         parts = [letters_only(s)[0] for s in T.slices(pc.utf8_lower(pa.array([sample])))]
         if cut := b"".join(p.tobytes() for p in parts)[:sample_bytes].strip():
             cleaned[language] = cut
     if not cleaned:
-        raise ValueError("no labelled text holds a letter")
+        return LanguageModel([], *[np.empty(0, np.int32)] * 4)
     known = sorted(set(b"".join(cleaned.values())))
     letters = np.zeros(256, dtype=np.int32)  # 0: in no sample
     letters[known] = np.arange(1, len(known) + 1)
@@ -169,7 +172,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     sizes = rows.groupBy("lang", "key").agg(F.least(F.min("size"), F.lit(PASSAGE)).alias("size"))
     totals = {r.lang: r.size for r in sizes.groupBy("lang").agg(F.sum("size").alias("size")).collect() if r.size}
     if not totals:
-        raise ValueError("no labelled text to learn from")
+        return build_model({}, sample_bytes)
     share = F.create_map(*[F.lit(x) for name, n in totals.items() for x in (name, min(1.0, 3 * sample_bytes / n))])
     drawn = (rows.where(F.pmod("key", F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
              .groupBy("lang", "key").agg(F.min("passage").alias("passage")))
@@ -182,9 +185,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred` and `score` (0 to 1) to every row of a frame.
 
-    Texts that are null or hold no letter get 'und' and 0.  On a tie the language first in order wins.
-    A result column replaces an input column of the same name.
+    Texts that are null or hold no letter get 'und' and 0, and so do all texts if the model knows no language.
+    On a tie the language first in order wins.  A result column replaces an input column of the same name.
     """
+    if not model.languages:
+        return with_fields(docs, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")), ["lang_pred", "score"])
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the samples'
 
     @F.arrow_udf("lang_pred string, score double")
@@ -197,7 +202,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text has a language, with their own columns unchanged."""
+    """The rows whose text has a language, with their own columns unchanged.
+
+    If the model knows no language, these are the rows whose text holds a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col(quoted(text)).rlike(r"\p{L}"))
     numbered = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     return predict_language(numbered, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 

@@ -267,8 +267,9 @@ def common_shingles(source: DataFrame) -> np.ndarray:
     """
     some = source.where(F.pmod("key", F.lit(LOOKED_AT)) == 0).dropDuplicates(["key"])
     uses = some.select(F.explode(F.arrow_udf(whole_sets, "array<long>")("text")).alias("shingle")).groupBy("shingle").count()
-    most = uses.where(F.col("count") > max(1, CROWD // LOOKED_AT // 2)).orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
-    return np.array([r.shingle for r in reversed(most)], dtype=np.uint64) << _DOC_BITS
+    most = uses.where(F.col("count") > max(1, CROWD // LOOKED_AT // 2)).orderBy(F.desc("count"), "shingle").limit(COMMON)
+    # as an Arrow column: sorted in a task, and 8 bytes each on the driver
+    return most.select("shingle").toArrow().column("shingle").to_numpy()[::-1].astype(np.uint64) << _DOC_BITS
 
 
 def shared_shingles(nodes: DataFrame) -> DataFrame:

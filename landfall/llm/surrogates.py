@@ -3,7 +3,8 @@
 Every mail address, phone number, account number, network address, secret and titled name becomes
 another value of its kind and format.  The surrogate is a keyed hash of the normalised value, so one
 value has one surrogate in all documents, however it is written.  Surrogates that two values would
-share, or that are real values of the corpus, are drawn again.
+share, or that are real values of the corpus, are drawn again.  From the second new draw on, each makes
+surrogates longer by one character, so that even a kind with few possible values never runs out of them.
 """
 
 from __future__ import annotations
@@ -68,14 +69,19 @@ def _digits(hashed: Column) -> Column:
     return F.translate(hashed, "abcdef", "123789")
 
 
-def _name(value: Column, secret: str, draw: Column) -> Column:
+def _longer(draw: int) -> int:
+    """Characters by which a surrogate outgrows its value."""
+    return max(draw - 1, 0)
+
+
+def _name(value: Column, secret: str, draw: int) -> Column:
     """A name of the same gender and script; every part has its own surrogate, so a surname alone still matches."""
     parts = F.split(value, " ")
     female = F.regexp_replace(parts[0], r"\.", "").isin(*TITLES["f"])
     script = F.when(value.rlike(r" \p{IsCyrillic}"), "cyrillic").when(value.rlike(r" \p{IsGreek}"), "greek").otherwise("latin")
 
     def part(p: Column, i: Column) -> Column:
-        code = F.split(F.substring(F.sha2(F.concat_ws("|", F.lit(secret), F.lit("name"), F.lower(p), draw), 256), 1, 5), "")
+        code = F.split(F.substring(F.sha2(F.concat_ws("|", F.lit(secret), F.lit("name"), F.lower(p), F.lit(draw)), 256), 1, 5 + _longer(draw)), "")
 
         def spelled(name: str) -> Column:
             syllables = F.array(*[F.lit(s) for s in SYLLABLES[name].split()])
@@ -89,12 +95,14 @@ def _name(value: Column, secret: str, draw: Column) -> Column:
     return F.array_join(F.transform(parts, part), " ")
 
 
-def surrogate(value: Column, secret: str, draw: Column) -> Column:
+def surrogate(value: Column, secret: str, draw: int) -> Column:
     """Surrogate of a normalised value of the kind given with it as a struct (kind, norm)."""
     kind, norm = value["kind"], value["norm"]
-    h = F.sha2(F.concat_ws("|", F.lit(secret), kind, norm, draw), 256)
+    h = F.sha2(F.concat_ws("|", F.lit(secret), kind, norm, F.lit(draw)), 256)
     octet = [F.conv(F.substring(h, 2 * i + 1, 2), 16, 10) for i in range(1, 4)]
     address = F.concat_ws(".", (F.conv(F.substring(h, 1, 1), 16, 10) + 240).cast("int").cast("string"), *octet)  # a range that nobody uses
+    if _longer(draw) > 2:  # no address is left there: go on in the range for documents
+        address = F.concat(F.lit("2001:db8::"), F.array_join(F.array(*[F.substring(h, i, 4) for i in (1, 5, 9, 13)]), ":"))
     local, host = F.substring_index(norm, "@", 1), F.substring_index(norm, "@", -1)
 
     def like(text: Column, code: Column) -> Column:
@@ -103,21 +111,24 @@ def surrogate(value: Column, secret: str, draw: Column) -> Column:
             c.rlike(r"\p{L}"), F.translate(F.substring(code, i % 64 + 1, F.lit(1)), "0123456789abcdef", "abdefghiklmnorst")).otherwise(c))
         return F.array_join(chars, "")
 
-    mail = F.concat(like(local, h), F.lit("@"), like(F.regexp_replace(host, r"\.[^.]*$", ""), F.sha2(h, 256)), F.lit(".example"))
+    more = F.substring(F.sha2(F.concat(h, F.lit("+")), 256), 1, _longer(draw))
+    mail = F.concat(like(local, h), more, F.lit("@"), like(F.regexp_replace(host, r"\.[^.]*$", ""), F.sha2(h, 256)), F.lit(".example"))
     digits = _digits(F.concat(h, F.sha2(h, 256)))
-    number = F.when(norm.startswith("+"), F.concat(F.substring(norm, 1, 2), F.substring(digits, F.lit(1), F.length(norm) - 2))).otherwise(
-        F.substring(digits, F.lit(1), F.length(norm)))  # a country code keeps its first digit
+    number = F.when(norm.startswith("+"), F.concat(F.substring(norm, 1, 2), F.substring(digits, F.lit(1), F.length(norm) - 2 + _longer(draw)))).otherwise(
+        F.substring(digits, F.lit(1), F.length(norm) + _longer(draw)))  # a country code keeps its first digit
     iban = F.array_join(F.transform(F.split(norm, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, i + 1, F.lit(1))).otherwise(c)), "")
+    iban = F.concat(iban, _digits(more))
     return (F.when(kind == "email", mail).when(kind == "iban", iban).when(kind == "ip", address).when(kind == "secret", F.substring(h, F.lit(1), F.length(norm)))
             .when(kind == "name", _name(norm, secret, draw)).otherwise(number))
 
 
 def _laid_out(value: Column, made: Column) -> Column:
-    """A number's digits in the places of the original's."""
+    """A number's digits in the places of the original's; what is longer than the original follows at the end."""
     digits = F.regexp_replace(made, r"\D", "")
     chars = F.transform(F.split(value, ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substring(digits, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
-    return F.when(kind_of(value).isin("phone", "account", "iban"), F.array_join(chars, "")).otherwise(made)
+    rest = F.substring(digits, F.length(F.regexp_replace(value, r"\D", "")) + 1, F.length(digits))
+    return F.when(kind_of(value).isin("phone", "account", "iban"), F.concat(F.array_join(chars, ""), rest)).otherwise(made)
 
 
 def redrawn(values: DataFrame, secret: str) -> DataFrame:
@@ -126,7 +137,7 @@ def redrawn(values: DataFrame, secret: str) -> DataFrame:
     A surrogate is taken if it is itself a value of the corpus or belongs to another value.
     """
     real = stored(values.select("value").distinct())
-    drawn = real.select("value", surrogate(F.col("value"), secret, F.lit(0)).alias("made"))
+    drawn = real.select("value", surrogate(F.col("value"), secret, 0).alias("made"))
     drawn = stored(drawn.withColumn("kind", F.col("value.kind")))
     names = real.select(F.col("value.kind").alias("kind"), F.col("value.norm").alias("made"))
     owner = drawn.join(names, ["kind", "made"], "left_anti").groupBy("kind", "made").agg(F.min("value").alias("value"))
@@ -135,7 +146,7 @@ def redrawn(values: DataFrame, secret: str) -> DataFrame:
     again, draw = None, 0
     while not open_.isEmpty():  # each draw settles nearly all that are left
         draw += 1
-        more = open_.select(F.col("value.kind").alias("kind"), surrogate(F.col("value"), secret, F.lit(draw)).alias("made"), "value")
+        more = open_.select(F.col("value.kind").alias("kind"), surrogate(F.col("value"), secret, draw).alias("made"), "value")
         more = more.join(names, ["kind", "made"], "left_anti").join(settled.select("kind", "made"), ["kind", "made"], "left_anti")
         more = stored(more.groupBy("kind", "made").agg(F.min("value").alias("value")))
         settled = settled.unionByName(more)
@@ -151,9 +162,12 @@ def _value(found: Column) -> Column:
 def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """The same rows and columns, with surrogates for the personal data in the text column.
 
-    Null and empty texts stay as they are.  The same secret gives the same surrogates again.
+    Null and empty texts stay as they are.  The same secret gives the same surrogates again.  The text column is
+    found whatever its case, as Spark does; other columns may have any name.
     """
-    key = F.xxhash64(text)
+    columns = docs.columns
+    docs = docs.select(F.struct("*").alias("row"), F.col(quoted(text)).alias("text"))
+    key, text, named = F.xxhash64("text"), "text", text
     mentions = stored(docs.select(key.alias("_key"), found_in(text).alias("found")).where("size(found) > 0")
                       .select("_key", F.explode(F.array_distinct("found")).alias("found")).distinct())
     again = stored(redrawn(mentions.select(_value(F.col("found")).alias("value")), secret))
@@ -162,13 +176,13 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     rows = docs.withColumn("_key", key).join(special, "_key", "left")
 
     def made(found: Column) -> Column:
-        return _laid_out(found, F.coalesce(F.try_element_at("_again", found), surrogate(_value(found), secret, F.lit(0))))
+        return _laid_out(found, F.coalesce(F.try_element_at("_again", found), surrogate(_value(found), secret, 0)))
 
     rows = rows.withColumn("_made", F.transform(found_in(text), made))
     between = F.transform(F.split(F.col(text), PATTERN, -1), lambda gap, i: F.when(i == 0, gap).otherwise(
         F.concat(F.element_at("_made", F.greatest(i, F.lit(1))), gap)))
     replaced = F.when(F.size("_made") > 0, F.array_join(between, "")).otherwise(F.col(text))
-    return rows.select(*[replaced.alias(c) if c == text else F.col(quoted(c)) for c in docs.columns])
+    return rows.select(*[replaced.alias(c) if c.lower() == named.lower() else F.col("row")[c].alias(c) for c in columns])
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:

@@ -305,3 +305,27 @@ def test_national_numbers_and_ibans_are_replaced(spark):
         assert text not in got and re.sub(r"\d", "0", got) == re.sub(r"\d", "0", f"x {text}, y")
     assert re.sub(r"\D", "", out[1]) == re.sub(r"\D", "", out[2]) and re.sub(r"\D", "", out[3]) == re.sub(r"\D", "", out[4])
     assert out[5:] == [f"x {t}, y" for t in plain]
+
+
+def test_many_short_addresses_all_get_their_own_surrogate(spark):
+    # made-up addresses: one letter on each side of the @ leaves 256 surrogates of the same length
+    rows = [f"{a}@{b}.test" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    out = [r.text for r in surrogates.with_surrogates(_frame(spark, rows), "made-up secret").collect()]
+    assert len(set(out)) == len(rows) and not set(out) & set(rows)
+    assert all(re.fullmatch(r"[a-z0-9]+@[a-z]\.example", t) for t in out)
+
+
+def test_surrogates_with_odd_column_names(spark):
+    docs = spark.createDataFrame([(5, "to a.b@mail.test", "kept")], "_key int, Text string, row string")
+    found = surrogates.with_surrogates(docs, "made-up secret")
+    row = found.first()
+    assert found.columns == docs.columns and (row[0], row[2]) == (5, "kept") and "mail" not in row[1] and row[1].startswith("to ")
+    assert surrogates.with_surrogates(docs.limit(0), "made-up secret").count() == 0
+
+
+def test_without_labels_no_language_is_told(spark):
+    docs = spark.createDataFrame([("some words", None), ("...", None), (None, "aa")], "text string, lang string")
+    for labelled in (docs, docs.limit(0)):
+        model = language.learn_languages(labelled)
+        assert [tuple(r)[-2:] for r in language.predict_language(docs, model).collect()] == [("und", 0.0)] * 3
+        assert [r.text for r in language.with_known_language(docs, model).collect()] == ["some words"]
