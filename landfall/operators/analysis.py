@@ -6,6 +6,8 @@ anything is compared, so an article or receipt on a large share of all rows meet
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,3 +98,53 @@ def bought_together(positions: DataFrame, one_in: int = 1000) -> DataFrame:
     found = counts.where((F.col("n_together") * one_in >= F.col("n_receipts")) & (whole("n_together", "n_receipts") > whole("n_a", "n_b")))
     lift = whole("n_together", "n_receipts").cast("double") / whole("n_a", "n_b").cast("double")
     return found.select("DEST_SCHEMA", "article_a", "article_b", "n_together", "n_a", "n_b", lift.alias("lift"))
+
+
+def card_retention(sales: DataFrame) -> DataFrame:
+    """How many loyalty cards of each month's newcomers were used again in every later month.
+
+    A card is new in the month of its first sale in a schema.  Months without any use of the schema's cards give no
+    row; months in which just the newcomers stayed away give one with 0.
+    """
+    used = sales.where(F.col("LOYALTY_ID").isNotNull() & F.col("SALES_DATE").isNotNull())
+    cards = used.groupBy("DEST_SCHEMA", "LOYALTY_ID").agg(F.collect_set(_month("SALES_DATE")).alias("months"))  # one entry a month at most
+    active = cards.select("DEST_SCHEMA", F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy(
+        "DEST_SCHEMA", "cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    cohorts = active.where(F.col("month") == F.col("cohort")).select("DEST_SCHEMA", "cohort", F.col("n_active").alias("n_cards"))
+    months = active.select("DEST_SCHEMA", "month").distinct()
+    grid = cohorts.join(months, "DEST_SCHEMA").where(F.col("month") >= F.col("cohort"))  # months by months
+    n_active = F.coalesce("n_active", F.lit(0))
+    return grid.join(active, ["DEST_SCHEMA", "cohort", "month"], "left").select(
+        "DEST_SCHEMA", "cohort", "month", "n_cards", n_active.alias("n_active"), (n_active / F.col("n_cards")).alias("share_active"))
+
+
+def demand_forecast(positions: DataFrame, sales: DataFrame, last_day: _dt.date, days: int = 14, half_life: int = 21) -> DataFrame:
+    """Expected quantity of every article that a store sells, for each of the ``days`` after ``last_day``.
+
+    An article's level in a store is its mean daily quantity, with days on which the store sold anything as the
+    base, and each day counting half as much as one ``half_life`` days later.  The store's own weekday pattern, over
+    all its articles, spreads that level over the week; weekdays on which it never sold get 0.  Sales after
+    ``last_day`` are not looked at.  Output: ``DEST_SCHEMA``, ``MARKET_ID``, ``ARTICLE_ID``, ``day``, ``quantity``.
+    """
+    store = ["DEST_SCHEMA", "MARKET_ID"]
+    receipts = sales.where(F.col("SALES_ID").isNotNull() & F.col("MARKET_ID").isNotNull() & (F.col("SALES_DATE") <= F.lit(last_day))).select(
+        *store, "SALES_ID", F.col("SALES_DATE").alias("day"))
+    lines = _live(positions).where(F.col("ARTICLE_ID").isNotNull() & F.col("AMOUNT").isNotNull())
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(last_day), "day") / half_life)
+    sold = lines.join(receipts, ["DEST_SCHEMA", "SALES_ID"]).groupBy(*store, "ARTICLE_ID", "day").agg(
+        F.sum("AMOUNT").cast("double").alias("quantity")).withColumn("weighted", F.col("quantity") * weight)
+
+    weekday = F.weekday("day").alias("weekday")
+    open_days = receipts.select(*store, "day").distinct().groupBy(*store, weekday).agg(F.sum(weight).alias("base"))
+    per_weekday = sold.groupBy(*store, weekday).agg(F.sum("weighted").alias("weighted"))
+    whole = Window.partitionBy(*store)  # seven rows a store at most
+    pattern = open_days.join(per_weekday, [*store, "weekday"], "left").select(
+        *store, "weekday", F.sum("base").over(whole).alias("all_days"),
+        F.try_divide(F.coalesce("weighted", F.lit(0.0)) / F.col("base"), F.sum("weighted").over(whole) / F.sum("base").over(whole)).alias("factor"))
+    ahead = F.explode(F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), days))).alias("day")
+    coming = pattern.groupBy(*store).agg(F.first("all_days").alias("all_days"), F.map_from_entries(
+        F.collect_list(F.struct("weekday", "factor"))).alias("factors")).select(*store, "all_days", "factors", ahead)
+    factor = F.coalesce(F.try_element_at("factors", F.weekday("day")), F.lit(0.0))
+    levels = sold.groupBy(*store, "ARTICLE_ID").agg(F.sum("weighted").alias("weighted"))
+    return levels.join(coming, store).select(
+        *store, "ARTICLE_ID", "day", F.greatest(F.col("weighted") / F.col("all_days") * factor, F.lit(0.0)).alias("quantity"))

@@ -67,6 +67,19 @@ def _with_lineage(schema: T.StructType, lineage: bool) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LINEAGE_COLUMN, T.StringType(), True)])
 
 
+def log_entries(files: DataFrame, row_counts: DataFrame, seconds: float) -> DataFrame:
+    """Load-log rows, as of now, for files of a landing that took ``seconds`` to load."""
+    return files.join(row_counts.select("file_path", "n_rows"), "file_path").select(
+        F.lit(_now()).cast("timestamp_ntz").alias("IMPORT_TIME"),
+        F.col("vintage").alias("VINTAGE"),
+        "DEST_SCHEMA", "DEST_TABLE",
+        F.col("n_rows").cast("decimal(18,0)").alias("RECORDS_IMPORTED"),
+        F.lit(round(seconds, 3)).cast("decimal(18,3)").alias("EXECUTION_TIME"),
+        "FILE_NAME", "PARENT_DIRECTORY",
+        F.col("file_path").alias("FILE_PATH"),
+    )
+
+
 def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_name: str,
                      after_write: Callable[[str, str], None] | None = None) -> TableOutcome:
     """Merge all loadable pending files of one destination into its table, then log them."""
@@ -101,18 +114,8 @@ def load_destination(landing: Landing, dest_schema: str, dest_table: str, log_na
         after_write(dest_schema, dest_table)
 
     seconds = time.time() - started
-    counts = landing.row_counts.select("file_path", "n_rows")
-    log_rows = files.join(counts, "file_path").select(
-        F.lit(_now()).cast("timestamp_ntz").alias("IMPORT_TIME"),
-        F.col("vintage").alias("VINTAGE"),
-        "DEST_SCHEMA", "DEST_TABLE",
-        F.col("n_rows").cast("decimal(18,0)").alias("RECORDS_IMPORTED"),
-        F.lit(round(seconds, 3)).cast("decimal(18,3)").alias("EXECUTION_TIME"),
-        "FILE_NAME", "PARENT_DIRECTORY",
-        F.col("file_path").alias("FILE_PATH"),
-    )
     # Written only after the table's write has committed.
-    L.append_log(log_rows, log_name)
+    L.append_log(log_entries(files, landing.row_counts, seconds), log_name)
     if written is not None:
         C.mark_logged(spark, written)
         if config.keep_versions is not None:

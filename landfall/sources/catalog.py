@@ -76,6 +76,11 @@ class Folders:
         fs, p = self._at(path)
         fs.create(p, True).close()
 
+    def data_files(self, path: str) -> list[int]:
+        """Sizes of the visible files in a folder."""
+        fs, p = self._at(path)
+        return [s.getLen() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "_."]
+
     def delete(self, path: str) -> None:
         fs, p = self._at(path)
         fs.delete(p, True)
@@ -142,6 +147,7 @@ def register_or_create(spark: SparkSession, target_location: str, namespace: str
         schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
     else:
         path = _next_version(spark, table_base(target_location, namespace, dest_schema, dest_table), run_date)
+        _written.add(path)
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(namespace, dest_schema, dest_table)} ({cols}) USING parquet "
               f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
@@ -191,3 +197,9 @@ def unlogged_rows(spark: SparkSession, name: str) -> DataFrame | None:
     folders = Folders(spark)
     open_ = [f for f in _row_folders(folders, location(spark, name)) if _LOGGED not in folders.names(f)]
     return spark.read.schema(spark.table(name).schema).parquet(*open_) if open_ else None
+
+
+def data_files(spark: SparkSession, name: str) -> list[int]:
+    """Sizes of the data files of the table's current version."""
+    folders = Folders(spark)
+    return [size for f in _row_folders(folders, location(spark, name)) for size in folders.data_files(f)]
