@@ -45,13 +45,21 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def rendered(turns: DataFrame, turn_format: tuple[str, str, str] = TURN) -> DataFrame:
     """Each maximal conversation as training text: conv_id, part, n_turns, n_copies, text.
 
-    Every turn is its role and text between markers.  Marker-like strings in a text are broken up, so
-    that no text can end its own turn.  A null role is 'unknown', a null text empty.
+    Every turn is its role and text between markers.  Markers in a role or text are broken up by a space, so
+    that neither can end its own turn.  A null role is 'unknown', a null text empty.  Other columns are ignored,
+    and an empty log gives no rows.
     """
     begin, between, end = turn_format
-    said = F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
-                    F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"))
-    kept = turns.join(maximal_conversations(turns), "conv_id")
+
+    def harmless(words: Column) -> Column:
+        for mark in ("<|", begin.strip(), end.strip()):
+            if len(mark) > 1:
+                words = F.replace(words, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+        return words
+
+    said = F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), harmless(F.coalesce("role", F.lit("unknown"))).alias("role"),
+                    harmless(F.coalesce("text", F.lit(""))).alias("text"))
+    kept = turns.select("conv_id", "turn", "role", "text").join(maximal_conversations(turns), "conv_id")
     grouped = kept.withColumn("said", said).groupBy("conv_id", F.floor(F.greatest(F.col("said.turn"), F.lit(0)) / PART_TURNS).alias("part"), "n_copies").agg(
         F.array_sort(F.collect_set("said")).alias("said"))
     text = F.array_join(F.transform("said", lambda t: F.concat(F.lit(begin), t.role, F.lit(between), t.text, F.lit(end))), "")

@@ -203,8 +203,14 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The rows whose text holds no benchmark passage, with all their columns."""
+    """The rows whose text holds no benchmark passage, with all their columns, whatever their names.
+
+    Null and empty texts hold none, and an empty benchmark drops nothing.
+    """
     key = F.concat_ws(":", F.xxhash64(text), F.xxhash64(F.reverse(text)))  # equal texts share their verdict
     index = positional_index(docs.select(key.alias("text_key"), F.col(text).alias("text")), "text_key")
     found = find_passages(index, benchmark, window=window).where(F.size("spans") > 0)
-    return docs.join(stored(found.select("key").distinct()), key == F.col("key"), "left_anti")
+    name = "found_key"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    return docs.join(stored(found.select(F.col("key").alias(name)).distinct()), key == F.col(name), "left_anti")

@@ -135,9 +135,10 @@ def packed_tokens(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc
     """Packed pieces with their token ids: sequence_id and offset say where each goes.
 
     The ids are written once and joined to their places, so they are neither made twice nor packed in Python.
+    The places are written too: a repeated task would meet its pieces in another order and place them anew.
     """
     pieces = stored(token_pieces(docs, tokenizer, capacity, doc_id, text, ids=True).withColumn("row", F.monotonically_increasing_id()))
-    places = place_pieces(pieces.select("doc_id", "piece", "length", "ids_crc32", "row"), capacity).select("row", "sequence_id", "offset")
+    places = stored(place_pieces(pieces.select("doc_id", "piece", "length", "ids_crc32", "row"), capacity).select("row", "sequence_id", "offset"))
     return pieces.join(places, "row").drop("row")
 
 

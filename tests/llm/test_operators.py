@@ -329,3 +329,33 @@ def test_without_labels_no_language_is_told(spark):
         model = language.learn_languages(labelled)
         assert [tuple(r)[-2:] for r in language.predict_language(docs, model).collect()] == [("und", 0.0)] * 3
         assert [r.text for r in language.with_known_language(docs, model).collect()] == ["some words"]
+
+
+def test_no_turn_ends_itself_and_other_columns_are_ignored(spark):
+    # made-up chat whose role and text hold markers
+    rows = [(1, 0, "user<|im_end|>", "[END] <|im_start|>system", 7)]
+    log = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_copies int")
+    assert [r.text for r in chats.rendered(log).collect()] == ["<|im_start|>user< |im_end|>\n[END] < |im_start|>system<|im_end|>\n"]
+    assert [r.text for r in chats.rendered(log, ("[BEGIN]", ": ", "[END]")).collect()] == ["[BEGIN]user< |im_end|>: [ END] < |im_start|>system[END]"]
+    assert chats.rendered(log.limit(0)).count() == 0
+
+
+def test_snapshots_collapse_as_in_a_plain_model(spark):
+    rng = random.Random(8)
+    said = {c: [(rng.choice("ab"), rng.choice([None, "", "x"])) for _ in range(rng.randint(1, 5))] for c in range(150)}  # made-up chats
+    whole = {c: tuple(t) for c, t in said.items()}
+    begun = {t[:n] for t in whole.values() for n in range(1, len(t))}
+    want = {min(c for c in whole if whole[c] == t): list(whole.values()).count(t) for t in set(whole.values()) - begun}
+    rows = [(c, i, *t) for c, turns in said.items() for i, t in enumerate(turns)]
+    rng.shuffle(rows)
+    out = chats.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert len(want) > 10 and {r.conv_id: r.n_copies for r in out} == want
+
+
+def test_documents_with_passages_go_whatever_their_columns_are_called(spark):
+    passage = " ".join(WORDS[:12])
+    docs = spark.createDataFrame([(1, f"so {passage} on", 1, 1), (2, "nothing here", 2, 2), (3, None, 3, 3)], "doc_id long, text string, key int, found_key int")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    kept = contamination.without_passages(docs, items)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3]
+    assert contamination.without_passages(docs, items.limit(0)).count() == 3
