@@ -121,8 +121,8 @@ def card_retention(sales: DataFrame) -> DataFrame:
 def demand_forecast(positions: DataFrame, sales: DataFrame, last_day: _dt.date, days: int = 14, half_life: int = 21) -> DataFrame:
     """Expected quantity of every article that a store sells, for each of the ``days`` after ``last_day``.
 
-    An article's level in a store is its mean daily quantity, with days on which the store sold anything as the
-    base, and each day counting half as much as one ``half_life`` days later.  The store's own weekday pattern, over
+    An article's level in a store is its mean daily quantity over all days since the store's first sale, days without
+    sales included, and each day counts half as much as one ``half_life`` days later.  The store's own weekday pattern, over
     all its articles, spreads that level over the week; weekdays on which it never sold get 0.  Sales after
     ``last_day`` are not looked at.  Output: ``DEST_SCHEMA``, ``MARKET_ID``, ``ARTICLE_ID``, ``day``, ``quantity``.
     """
@@ -135,7 +135,8 @@ def demand_forecast(positions: DataFrame, sales: DataFrame, last_day: _dt.date,
         F.sum("AMOUNT").cast("double").alias("quantity")).withColumn("weighted", F.col("quantity") * weight)
 
     weekday = F.weekday("day").alias("weekday")
-    open_days = receipts.select(*store, "day").distinct().groupBy(*store, weekday).agg(F.sum(weight).alias("base"))
+    opened = receipts.groupBy(*store).agg(F.min("day").alias("first"))
+    open_days = opened.select(*store, F.explode(F.sequence("first", F.lit(last_day))).alias("day")).groupBy(*store, weekday).agg(F.sum(weight).alias("base"))
     per_weekday = sold.groupBy(*store, weekday).agg(F.sum("weighted").alias("weighted"))
     whole = Window.partitionBy(*store)  # seven rows a store at most
     pattern = open_days.join(per_weekday, [*store, "weekday"], "left").select(
