@@ -10,6 +10,7 @@ surrogates longer by one character, so that even a kind with few possible values
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,11 @@ def normalised(value: Column) -> Column:
         kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).when(kind == "name", value).otherwise(F.lower(value))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once and its expression held once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _digits(hashed: Column) -> Column:
     return F.translate(hashed, "abcdef", "123789")
 
@@ -97,8 +103,13 @@ def _name(value: Column, secret: str, draw: int) -> Column:
 
 def surrogate(value: Column, secret: str, draw: int) -> Column:
     """Surrogate of a normalised value of the kind given with it as a struct (kind, norm)."""
-    kind, norm = value["kind"], value["norm"]
-    h = F.sha2(F.concat_ws("|", F.lit(secret), kind, norm, F.lit(draw)), 256)
+    h = F.sha2(F.concat_ws("|", F.lit(secret), value["kind"], value["norm"], F.lit(draw)), 256)
+    parts = _once(h, lambda h: F.struct(value["kind"].alias("kind"), value["norm"].alias("norm"), h.alias("h"), F.sha2(h, 256).alias("more")))
+    return _once(parts, lambda v: _drawn(v["kind"], v["norm"], v["h"], v["more"], secret, draw))
+
+
+def _drawn(kind: Column, norm: Column, h: Column, h2: Column, secret: str, draw: int) -> Column:
+    """Surrogate of a value, from its keyed hash and that hash's own hash."""
     octet = [F.conv(F.substring(h, 2 * i + 1, 2), 16, 10) for i in range(1, 4)]
     address = F.concat_ws(".", (F.conv(F.substring(h, 1, 1), 16, 10) + 240).cast("int").cast("string"), *octet)  # a range that nobody uses
     if _longer(draw) > 2:  # no address is left there: go on in the range for documents
@@ -112,8 +123,8 @@ def surrogate(value: Column, secret: str, draw: int) -> Column:
         return F.array_join(chars, "")
 
     more = F.substring(F.sha2(F.concat(h, F.lit("+")), 256), 1, _longer(draw))
-    mail = F.concat(like(local, h), more, F.lit("@"), like(F.regexp_replace(host, r"\.[^.]*$", ""), F.sha2(h, 256)), F.lit(".example"))
-    digits = _digits(F.concat(h, F.sha2(h, 256)))
+    mail = F.concat(like(local, h), more, F.lit("@"), like(F.regexp_replace(host, r"\.[^.]*$", ""), h2), F.lit(".example"))
+    digits = _digits(F.concat(h, h2))
     number = F.when(norm.startswith("+"), F.concat(F.substring(norm, 1, 2), F.substring(digits, F.lit(1), F.length(norm) - 2 + _longer(draw)))).otherwise(
         F.substring(digits, F.lit(1), F.length(norm) + _longer(draw)))  # a country code keeps its first digit
     iban = F.array_join(F.transform(F.split(norm, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, i + 1, F.lit(1))).otherwise(c)), "")
@@ -175,10 +186,11 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
         F.map_from_entries(F.collect_list(F.struct("found", "made"))).alias("_again")))
     rows = docs.withColumn("_key", key).join(special, "_key", "left")
 
-    def made(found: Column) -> Column:
-        return _laid_out(found, F.coalesce(F.try_element_at("_again", found), surrogate(_value(found), secret, 0)))
-
-    rows = rows.withColumn("_made", F.transform(found_in(text), made))
+    # One step after the other, so that no step's expression is repeated inside the next.
+    values = F.transform(found_in(text), lambda found: F.struct(found.alias("found"), _value(found).alias("value")))
+    made = F.transform(values, lambda v: F.struct(v["found"].alias("found"), F.coalesce(
+        F.try_element_at("_again", v["found"]), surrogate(v["value"], secret, 0)).alias("made")))
+    rows = rows.withColumn("_made", F.transform(made, lambda v: _laid_out(v["found"], v["made"])))
     between = F.transform(F.split(F.col(text), PATTERN, -1), lambda gap, i: F.when(i == 0, gap).otherwise(
         F.concat(F.element_at("_made", F.greatest(i, F.lit(1))), gap)))
     replaced = F.when(F.size("_made") > 0, F.array_join(between, "")).otherwise(F.col(text))
