@@ -19,11 +19,14 @@ class TableSpec:
                   delivered row of a key replace the target's rows.
     column_types: optional ``{column: Spark DDL type}`` for the target; columns not named
                   here take the type derived from the defining file.
+    erasable:     ``{column: date column}`` for columns whose values can be erased for good; the
+                  date tells whether a row is older than an erasure.
     """
 
     key: tuple[str, ...] | None = None
     mode: str = INSERT
     column_types: dict[str, str] = field(default_factory=dict)
+    erasable: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,8 @@ class LoadConfig:
     use_log:         ``False`` ignores the load log when choosing files (a backfill).
     keep_versions:   how many versions of a latest-wins table stay readable; ``None`` keeps all.
     landed_before:   only files whose modification time is at or before this moment are seen.
+    erasure_secret:  key of the digests under which erased values are remembered; it must stay the same
+                     for as long as they are to stay erased.
     """
 
     root: str
@@ -61,6 +66,7 @@ class LoadConfig:
     landed_before: _dt.datetime | None = None
     max_text_length: int = 10000
     keep_versions: int | None = None
+    erasure_secret: str = field(default="", repr=False)
 
     def spec(self, table: str) -> TableSpec:
         return self.tables.get(table, TableSpec())

@@ -123,8 +123,9 @@ def demand_forecast(positions: DataFrame, sales: DataFrame, last_day: _dt.date,
 
     An article's level in a store is its mean daily quantity over all days since the store's first sale, days without
     sales included, and each day counts half as much as one ``half_life`` days later.  The store's own weekday pattern, over
-    all its articles, spreads that level over the week; weekdays on which it never sold get 0.  Sales after
-    ``last_day`` are not looked at.  Output: ``DEST_SCHEMA``, ``MARKET_ID``, ``ARTICLE_ID``, ``day``, ``quantity``.
+    all its articles, spreads that level over the week; weekdays on which it never sold get 0.  A day on which a schema
+    sold over three times its usual quantity, the median of the last 13 weeks' days with sales, is scaled down to that:
+    the forecast is for ordinary days.  Sales after ``last_day`` are not looked at.  Output: ``DEST_SCHEMA``, ``MARKET_ID``, ``ARTICLE_ID``, ``day``, ``quantity``.
     """
     store = ["DEST_SCHEMA", "MARKET_ID"]
     receipts = sales.where(F.col("SALES_ID").isNotNull() & F.col("MARKET_ID").isNotNull() & (F.col("SALES_DATE") <= F.lit(last_day))).select(
@@ -132,7 +133,12 @@ def demand_forecast(positions: DataFrame, sales: DataFrame, last_day: _dt.date,
     lines = _live(positions).where(F.col("ARTICLE_ID").isNotNull() & F.col("AMOUNT").isNotNull())
     weight = F.pow(F.lit(0.5), F.date_diff(F.lit(last_day), "day") / half_life)
     sold = lines.join(receipts, ["DEST_SCHEMA", "SALES_ID"]).groupBy(*store, "ARTICLE_ID", "day").agg(
-        F.sum("AMOUNT").cast("double").alias("quantity")).withColumn("weighted", F.col("quantity") * weight)
+        F.sum("AMOUNT").cast("double").alias("quantity"))
+    totals = sold.groupBy("DEST_SCHEMA", "day").agg(F.sum("quantity").alias("total"))  # one row a day
+    usual = totals.where((F.col("total") > 0) & (F.date_diff(F.lit(last_day), "day") < 91)).groupBy("DEST_SCHEMA").agg(F.median("total").alias("usual"))
+    busy = totals.join(usual, "DEST_SCHEMA").where(F.col("total") > 3 * F.col("usual")).select(
+        "DEST_SCHEMA", "day", (F.col("usual") / F.col("total")).alias("scale"))
+    sold = sold.join(busy, ["DEST_SCHEMA", "day"], "left").withColumn("weighted", F.col("quantity") * weight * F.coalesce("scale", F.lit(1.0)))
 
     weekday = F.weekday("day").alias("weekday")
     opened = receipts.groupBy(*store).agg(F.min("day").alias("first"))

@@ -22,6 +22,7 @@ from landfall.operators import manifest as M
 from landfall.operators import schemas as S
 from landfall.sources.catalog import Folders
 from landfall.sources.discovery import discover_files, discovered, normalize_root
+from landfall.sources.erasures import without_erased
 from landfall.sources.footers import read_footers
 from landfall.sources.scan import long_values, stage
 
@@ -192,7 +193,8 @@ class Landing:
             files = files.join(only, "file_path", "left_semi")
         target = target or self.target_schema(dest_table, dest_schema)
         selected = self.selected.join(files.select("file_path"), "file_path", "left_semi")
-        return stage(self.spark, self.config.root, selected, files, target, self.config.schema_suffix)
+        rows = stage(self.spark, self.config.root, selected, files, target, self.config.schema_suffix)
+        return without_erased(rows, self.config, dest_table)
 
     @cached_property
     def kept_text(self) -> dict[str, set[str]]:

@@ -126,11 +126,12 @@ def test_a_summary_follows_each_run_and_catches_up_after_one_it_missed(spark, wo
     check()
 
 
-def test_forecast_finds_a_stores_level_and_week(spark):
+@pytest.mark.parametrize("rush", [1, 50])  # one day with many times the usual sales changes nothing
+def test_forecast_finds_a_stores_level_and_week(spark, rush):
     days = [dt.date(2021, 8, 2) + dt.timedelta(i) for i in range(70)]
     per_day = lambda d: 0 if d.weekday() == 6 else 10 + 4 * (d.weekday() == 5)  # closed on Sundays, busier on Saturdays
     sales = [("A", i, 1, d) for i, d in enumerate(days) if per_day(d)] + [("A", 999, 1, dt.date(2021, 12, 1)), ("A", None, 1, days[0])]
-    lines = [("A", i, a, Decimal(per_day(d) * a), Decimal(1), None) for i, d in enumerate(days) if per_day(d) for a in (1, 2)]
+    lines = [("A", i, a, Decimal(per_day(d) * a * (rush if i == 50 else 1)), Decimal(1), None) for i, d in enumerate(days) if per_day(d) for a in (1, 2)]
     lines += [("A", 999, 1, Decimal(5000), Decimal(1), None), ("A", 0, None, Decimal(5), None, None), ("A", 0, 1, None, None, None)]
     got = A.demand_forecast(
         spark.createDataFrame(lines, "DEST_SCHEMA string, SALES_ID int, ARTICLE_ID int, AMOUNT decimal(12,2), PRICE decimal(12,2), CANCELED string"),
