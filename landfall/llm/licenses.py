@@ -105,14 +105,15 @@ class Notices:
 
     def find(self, text: str) -> Iterator[tuple[str, float, int, int]]:
         """License, coverage, and first and last character of each notice; of overlapping ones the best covered."""
+        if not self.look.search(text):
+            return
+        words = [m.span() for m in _WORD.finditer(text)]
         seen, found = set(), []
-        for mark in self.look.finditer(text):
-            for k, i in self.markers.get(mark.group().lower(), ()):
+        for at, (start, end) in enumerate(words):
+            for k, i in self.markers.get(text[start:end].lower(), ()):
                 name, ws = self.words[k]
                 slack = len(ws) // 4 + 1
-                before = self._around(text, mark.start(), i + slack, -1)
-                after = self._around(text, mark.end(), len(ws) - i - 1 + slack, 1)
-                spans = [*before, mark.span(), *after]
+                spans = words[max(0, at - i - slack):at + len(ws) - i + slack]
                 key = (k, spans[0][0], spans[-1][1])
                 if key in seen:
                     continue
@@ -120,21 +121,13 @@ class Notices:
                 pairs = aligned([text[a:b].lower() for a, b in spans], ws)
                 if len(pairs) >= self.coverage * len(ws):
                     found.append((len(pairs) / len(ws), len(pairs), spans[pairs[0][0]][0], spans[pairs[-1][0]][1], name))
-        taken: list[tuple[int, int]] = []
+        taken: list[tuple[int, int]] = []  # in order, without overlaps
         for share, _, a, b, name in sorted(found, key=lambda x: (-x[0] * x[1], x[2], x[4])):
-            if all(b <= c or a >= d for c, d in taken):
-                taken.append((a, b))
+            at = bisect_left(taken, (a, b))
+            if (at == 0 or taken[at - 1][1] <= a) and (at == len(taken) or b <= taken[at][0]):
+                taken.insert(at, (a, b))
                 yield name, share, a, b
 
-    @staticmethod
-    def _around(text: str, at: int, n: int, way: int) -> list[tuple[int, int]]:
-        """Spans of the n words before or after a place."""
-        reach = 16 * n + 64  # characters that n words of a notice take at most
-        if way > 0:
-            return [(m.start() + at, m.end() + at) for m in _WORD.finditer(text[at:at + reach])][:n]
-        low = max(0, at - reach)
-        return [(m.start() + low, m.end() + low) for m in _WORD.finditer(text[low:at])][-n:] if n else []
-
 
 def license_notices(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, coverage: float = COVERAGE,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
