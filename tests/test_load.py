@@ -204,6 +204,19 @@ def test_long_text_is_quarantined_unless_native(spark, workdir):
     assert LD.loaded_table(spark, native, "RETAIL", "SALES").count() == 2
 
 
+def test_delivered_files_are_read_once_for_the_text_check_and_all_merges(spark, workdir):
+    root = os.path.join(workdir, "tree")
+    for schema, n in (("retail", 1), ("outlet", 2)):
+        rows = pa.table({"SALES_ID": pa.array([Decimal(n)], pa.decimal128(18, 0)), "NOTE_TEXT": [schema]})
+        _write(root, f"x_20211018/{schema}/sales/a.parquet", rows)
+    landing = Landing(spark, _config(root, os.path.join(workdir, "t")))
+    assert landing.quarantine.count() == 0
+    os.truncate(os.path.join(root, "x_20211018/retail/sales/a.parquet"), 0)  # the rows are not read from here again
+    target = landing.target_schema("SALES")
+    assert [(r.DEST_SCHEMA, r.NOTE_TEXT) for r in landing.staged("SALES", target, "RETAIL").collect()] == [("RETAIL", "retail")]
+    assert [(r.DEST_SCHEMA, r.NOTE_TEXT) for r in landing.staged("SALES", target, "OUTLET").collect()] == [("OUTLET", "outlet")]
+
+
 def test_layouts_align_by_name_and_widen(spark, workdir):
     root = os.path.join(workdir, "tree")
     first = pa.table({"SALES_ID": pa.array([1], pa.int64()), "PRICE": pa.array([1.005], pa.float64())})
