@@ -278,3 +278,12 @@ def test_stream_loads_each_file_once(spark, tree, workdir):
     LD.incremental_load(spark, batch)
     streamed, loaded = (Counter(map(str, LD.loaded_table(spark, c, "RETAIL", "SALES").collect())) for c in (cfg, batch))
     assert streamed == loaded
+
+
+def test_staged_rows_of_all_schemas_are_those_that_a_load_copied(spark, tree, workdir):
+    outlet = "x_20211018/outlet/sales/a.parquet"
+    _write(tree, outlet, _sales(_d([4]), [Decimal("4.00")]))
+    result = LD.incremental_load(spark, _config(tree, os.path.join(workdir, "t")))
+    _write(tree, outlet, _sales(_d([5]), [Decimal("5.00")]))
+    rows = result.landing.staged("SALES", result.landing.target_schema("SALES")).select("DEST_SCHEMA", "SALES_ID").collect()
+    assert Counter(map(tuple, rows)) == Counter([*[("RETAIL", i) for i in _d([1, 2, 2, None, 2, 3, None])], ("OUTLET", Decimal(4))])
